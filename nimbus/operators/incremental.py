@@ -21,6 +21,7 @@ untruncated wall clock and the truncated mark compare alike.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,12 +135,17 @@ class StepResult:
     inserted_readings: DataFrame | None = None
 
 
-def batch_winners(stamped: DataFrame) -> DataFrame:
-    """Per (key, batch): the arrival with the greatest (landed_at, landing_id)."""
+ARRIVAL_ORDER = ("landed_at", "landing_id")
+
+
+def batch_winners(stamped: DataFrame, arrival_order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """Per (key, batch): the latest arrival, by the ``arrival_order`` columns (default (landed_at, landing_id))."""
+    arrival_order = list(arrival_order)
     cols = [*RAW_KEY, "batch_id", *[c for c in RAW_NAMES if c not in RAW_KEY]]
-    ordered = stamped.select(*cols, "landed_at", "landing_id")
-    winners = latest_per_key(ordered, [*RAW_KEY, "batch_id"], ["landed_at", "landing_id"])
-    return winners.drop("landed_at", "landing_id")
+    ordered = stamped.select(*cols, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(arrival_order)])
+    order = [f"_o{i}" for i in range(len(arrival_order))]
+    winners = latest_per_key(ordered, [*RAW_KEY, "batch_id"], order)
+    return winners.drop(*order)
 
 
 def apply_batches(
@@ -149,11 +155,13 @@ def apply_batches(
     readings: DataFrame | None = None,
     mode: str = "observed",
     zone: str = DEFAULT_ZONE,
+    arrival_order: Sequence[str] = ARRIVAL_ORDER,
 ) -> StepResult:
     """Apply valid, stamped landing batches to the layers as if one by one in batch order.
 
-    ``stamped`` holds conformed rows of valid batches with ``landing_id``,
-    ``batch_id``, ``landed_at``, the 28 payload columns, ``ingested_at`` (the
+    ``stamped`` holds conformed rows of valid batches with ``batch_id``, the
+    ``arrival_order`` columns (default ``landed_at``, ``landing_id``), the 28
+    payload columns, ``ingested_at`` (the
     batch's run time, increasing with ``batch_id``) and ``source_name``.
 
     Raw: per key the latest arrival of the latest batch overwrites or inserts.
@@ -167,7 +175,7 @@ def apply_batches(
     """
     if mode not in ("observed", "ingested"):
         raise ValueError("mode must be 'observed' or 'ingested'")
-    per_batch = batch_winners(stamped)
+    per_batch = batch_winners(stamped, arrival_order)
     final = latest_per_key(per_batch, RAW_KEY, ["batch_id"]).drop("batch_id")
     new_raw = upsert(raw, final)
     if intermediate is None:

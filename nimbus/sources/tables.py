@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.functions import utc_wall_clock
+from nimbus.schemas import INTERMEDIATE_COLUMNS, RAW_COLUMNS, READINGS_COLUMNS, ddl
 from nimbus.session import job_folder
 
 log = logging.getLogger("nimbus")
@@ -45,6 +46,14 @@ LAYER_PARTITIONING = {
     "readings": ("dia_local", _local_day_partition),
     "daily": ("dia_local", _local_day_partition),
 }
+# Stored schemas of the keyed layers (the partition column comes last), so that
+# an empty layer reads back with its columns.
+LAYER_SCHEMAS = {
+    "raw": ddl(RAW_COLUMNS) + ", `obs_month` date",
+    "raw_base": ddl(RAW_COLUMNS) + ", `obs_month` date",
+    "intermediate": ddl(INTERMEDIATE_COLUMNS) + ", `dia_local` date",
+    "readings": ddl(READINGS_COLUMNS) + ", `dia_local` date",
+}
 # Layer -> key columns rows are sorted by inside a partition.
 LAYER_ORDER = {
     "raw": ("city_id", "datetime"),
@@ -81,7 +90,13 @@ class Warehouse:
 
     def read(self, layer: str, with_partition: bool = False) -> DataFrame:
         """The stored layer; the physical partition column is dropped unless asked for."""
-        df = self.spark.read.parquet(self.path(layer))
+        try:
+            df = self.spark.read.parquet(self.path(layer))
+        except AnalysisException as e:
+            # A layer written from no rows holds no data files: read it with its schema.
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA" or layer not in LAYER_SCHEMAS:
+                raise
+            df = self.spark.read.schema(LAYER_SCHEMAS[layer]).parquet(self.path(layer))
         part = LAYER_PARTITIONING.get(layer, (None, None))[0]
         if part and part in df.columns and not with_partition:
             df = df.drop(part)
