@@ -67,7 +67,7 @@ def sync_columns(stored: DataFrame, model_columns: list[tuple[str, str]]) -> Dat
 
 def _mark_micros(layer: DataFrame, column: str) -> int | None:
     """The layer's greatest ``column`` as microseconds since the epoch (wall clock or instant)."""
-    dtype = dict(layer.dtypes)[column]
+    dtype = layer.select(column).dtypes[0][1]
     m = F.max(column)
     micros = F.timestamp_diff("MICROSECOND", _ntz_epoch(), m) if dtype == "timestamp_ntz" else F.unix_micros(m)
     return layer.agg(micros.alias("m")).first()["m"]

@@ -68,7 +68,8 @@ def full_refresh(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None) -> DataF
     return readings
 
 
-def _synced(wh: Warehouse, layer: str, model_columns) -> DataFrame:
+def sync_stored_layer(wh: Warehouse, layer: str, model_columns) -> DataFrame:
+    """Rewrite a stored layer with exactly the model's columns when they differ; returns the layer."""
     stored = wh.read(layer)
     if [(f.name, f.dataType.simpleString()) for f in stored.schema.fields] != [
         (n, t.replace(" ", "")) for n, t in model_columns
@@ -90,14 +91,15 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
     if not wh.exists("intermediate"):
         inter = wh.overwrite("intermediate", intermediate_observations(wh.read("raw"), zone, load_ts))
     else:
-        inter = _synced(wh, "intermediate", INTERMEDIATE_COLUMNS)
+        # The mark is read from the layer as stored, before its columns are synced.
         raw = wh.read("raw")
         if mode == "observed":
-            mark, micros = mark_value(inter, "data_observacao", "timestamp_ntz")
+            mark, micros = mark_value(wh.read("intermediate"), "data_observacao", "timestamp_ntz")
             later = raw.filter(_raw_mark_bound(micros)).filter(local_wall_clock("datetime", zone) > mark)
         else:
-            mark, _ = mark_value(inter, "data_ingestao", "timestamp")
+            mark, _ = mark_value(wh.read("intermediate"), "data_ingestao", "timestamp")
             later = raw.filter(F.col("ingested_at") > mark)
+        sync_stored_layer(wh, "intermediate", INTERMEDIATE_COLUMNS)
         built = intermediate_observations(later, zone, load_ts).checkpoint(eager=True)
         base = wh.touched("intermediate", built)
         wh.rewrite_partitions("intermediate", replace_by_key(base, built))
@@ -105,8 +107,8 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
     if not wh.exists("readings"):
         readings = wh.overwrite("readings", mart_readings(inter))
     else:
-        readings = _synced(wh, "readings", READINGS_COLUMNS)
-        mark, micros = mark_value(readings, "data_observacao", "timestamp_ntz")
+        mark, micros = mark_value(wh.read("readings"), "data_observacao", "timestamp_ntz")
+        sync_stored_layer(wh, "readings", READINGS_COLUMNS)
         day = F.to_date(F.col("data_referencia"))
         bound = F.to_date(F.timestamp_add("MICROSECOND", F.lit(micros), F.lit("1970-01-01").cast("timestamp_ntz")))
         later = inter.filter(day >= bound).filter(F.col("data_observacao") > mark)
