@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "daily_city_all_batches": history.daily_city_all_batches,
     "grain_key_collisions": history.grain_key_collisions,
     "late_rows_dropped": history.late_rows_dropped,
+    "daily_mark_loss": history.daily_mark_loss,
     "full_refresh_models": history.full_refresh_models,
     "replace_by_key": history.replace_by_key_query,
     "upsert_raw": history.upsert_raw,

@@ -383,3 +383,26 @@ def scheduled_batch_run(spark: SparkSession, data_dir: str, batch_id: int | None
     wh, report = _cycle(spark, data_dir, batch_id, models=True)
     log.info("cycle for batch %s: failed=%s raw rows=%d", report.batch_id, report.failed, report.raw_rows)
     return wh.read("readings")
+
+
+def daily_mark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and local day: readings a full refresh holds, readings the incremental layer holds, and the gap.
+
+    The incremental models' global mark drops late rows and corrections; this
+    sizes that loss per day so an operator knows when a full refresh is due.
+    """
+    from nimbus.operators import models as m
+
+    replay = replay_batches(
+        spark, inputs.observations(spark, data_dir), inputs.runs(spark, data_dir), inputs.raw_history(spark, data_dir), models=True
+    )
+    full = m.intermediate_observations(replay.raw).groupBy("id_cidade", "data_referencia").agg(F.count(F.lit(1)).alias("full_readings"))
+    inc = replay.intermediate.groupBy("id_cidade", "data_referencia").agg(F.count(F.lit(1)).alias("incremental_readings"))
+    both = full.join(inc, ["id_cidade", "data_referencia"], "full_outer")
+    return both.select(
+        "id_cidade",
+        "data_referencia",
+        F.coalesce("full_readings", F.lit(0)).alias("full_readings"),
+        F.coalesce("incremental_readings", F.lit(0)).alias("incremental_readings"),
+        (F.coalesce("full_readings", F.lit(0)) - F.coalesce("incremental_readings", F.lit(0))).alias("missing_readings"),
+    )
