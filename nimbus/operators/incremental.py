@@ -31,6 +31,7 @@ from nimbus.functions import local_wall_clock
 from nimbus.operators.models import intermediate_observations, mart_readings
 from nimbus.operators.upsert import latest_per_key, replace_by_key, upsert
 from nimbus.schemas import DEFAULT_ZONE, RAW_KEY, RAW_NAMES
+from nimbus.session import checkpoint_root
 
 EMPTY_MARK = "1900-01-01 00:00:00"
 
@@ -176,10 +177,15 @@ def apply_batches(
     if mode not in ("observed", "ingested"):
         raise ValueError("mode must be 'observed' or 'ingested'")
     per_batch = batch_winners(stamped, arrival_order)
+    if intermediate is None:
+        final = latest_per_key(per_batch, RAW_KEY, ["batch_id"]).drop("batch_id")
+        return StepResult(raw=upsert(raw, final), raw_batch=final)
+    # The models read the per-batch winners several times: materialise them once
+    # (reliable checkpoint in the shared folder, which also cuts the lineage).
+    checkpoint_root(per_batch.sparkSession)
+    per_batch = per_batch.checkpoint(eager=True)
     final = latest_per_key(per_batch, RAW_KEY, ["batch_id"]).drop("batch_id")
     new_raw = upsert(raw, final)
-    if intermediate is None:
-        return StepResult(raw=new_raw, raw_batch=final)
 
     first_batch = per_batch.agg(F.min("batch_id").alias("b")).first()["b"]
     if first_batch is None:

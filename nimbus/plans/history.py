@@ -68,33 +68,40 @@ def replay_batches(
     raw = raw_start.select(RAW_NAMES)
     inter = intermediate_observations(raw, zone, load_ts) if models else None
     if warehouse is not None:
-        raw = warehouse.overwrite("raw", raw)
         warehouse.overwrite("quarantine", held, cut_lineage=False)
-        if inter is not None:
-            inter = warehouse.overwrite("intermediate", inter)
 
     if batches_per_step is None:
-        steps = [None]
+        # One step: compute the final layers as one plan and write each layer once.
+        res = apply_batches(raw, stamped, inter, None, mode, zone)
+        raw, inter = res.raw, res.intermediate
+        if warehouse is not None:
+            raw = warehouse.overwrite("raw", raw, cut_lineage=False)
+            if inter is not None:
+                inter = warehouse.overwrite("intermediate", inter, cut_lineage=False)
     else:
+        if warehouse is not None:
+            raw = warehouse.overwrite("raw", raw)
+            if inter is not None:
+                inter = warehouse.overwrite("intermediate", inter)
         bounds = stamped.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
         steps = [] if bounds["lo"] is None else [
             (lo, lo + batches_per_step - 1) for lo in range(bounds["lo"], bounds["hi"] + 1, batches_per_step)
         ]
-    for step in steps:
-        part = stamped if step is None else stamped.filter(F.col("batch_id").between(*step))
-        res = apply_batches(raw, part, inter, None, mode, zone)
-        if warehouse is None:
-            raw, inter = res.raw, res.intermediate
-            continue
-        # Materialise the step's changes before any layer they were computed from is rewritten.
-        raw_changes = res.raw_batch.checkpoint(eager=True)
-        inserted = res.inserted_intermediate.checkpoint(eager=True) if res.inserted_intermediate is not None else None
-        warehouse.rewrite_partitions("raw", upsert(warehouse.touched("raw", raw_changes), raw_changes))
-        if inter is not None and inserted is not None:
-            base = warehouse.touched("intermediate", inserted)
-            warehouse.rewrite_partitions("intermediate", replace_by_key(base, inserted))
-        raw = warehouse.read("raw")
-        inter = warehouse.read("intermediate") if inter is not None else None
+        for step in steps:
+            part = stamped.filter(F.col("batch_id").between(*step))
+            res = apply_batches(raw, part, inter, None, mode, zone)
+            if warehouse is None:
+                raw, inter = res.raw, res.intermediate
+                continue
+            # Materialise the step's changes before any layer they were computed from is rewritten.
+            raw_changes = res.raw_batch.checkpoint(eager=True)
+            inserted = res.inserted_intermediate.checkpoint(eager=True) if res.inserted_intermediate is not None else None
+            warehouse.rewrite_partitions("raw", upsert(warehouse.touched("raw", raw_changes), raw_changes))
+            if inter is not None and inserted is not None:
+                base = warehouse.touched("intermediate", inserted)
+                warehouse.rewrite_partitions("intermediate", replace_by_key(base, inserted))
+            raw = warehouse.read("raw")
+            inter = warehouse.read("intermediate") if inter is not None else None
     if warehouse is not None:
         warehouse.count("raw")
     return Replay(raw=raw, intermediate=inter, held_back=held)

@@ -138,11 +138,17 @@ class Warehouse:
         )
 
     def touched(self, layer: str, rows: DataFrame) -> DataFrame:
-        """Stored rows of the partitions that ``rows`` fall in (partition pruning at run time)."""
+        """Stored rows of the partitions that ``rows`` fall in.
+
+        The touched partition values are dates, so their number is bounded by
+        the calendar (one per day or month of history), not by the data; they
+        are collected and applied as a partition filter, which prunes the scan
+        to those folders before any file is opened.
+        """
         stored = self.read(layer, with_partition=True)
         part, expr = LAYER_PARTITIONING[layer]
-        days = rows.select(expr().alias(part)).distinct()
-        return stored.join(days, part, "left_semi").drop(part)
+        values = [r[0] for r in rows.select(expr().alias(part)).distinct().collect()]
+        return stored.where(F.col(part).isin(values)).drop(part)
 
     def append(self, layer: str, df: DataFrame) -> None:
         out, part = self._with_partition(layer, df)
