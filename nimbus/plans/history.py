@@ -107,9 +107,22 @@ def replay_batches(
     return Replay(raw=raw, intermediate=inter, held_back=held)
 
 
-def final_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw layer after all valid batches, as one lazy plan (nothing written)."""
-    return replay_batches(spark, inputs.observations(spark, data_dir), inputs.runs(spark, data_dir), inputs.raw_history(spark, data_dir)).raw
+def final_raw(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The raw layer after all valid batches, as one lazy plan (nothing written).
+
+    With ``columns`` only those raw columns (plus the key) are carried through
+    the replay, so the scans read only them; the other raw columns come back
+    as typed NULLs and keep the layout.
+    """
+    if columns is None:
+        return replay_batches(
+            spark, inputs.observations(spark, data_dir), inputs.runs(spark, data_dir), inputs.raw_history(spark, data_dir)
+        ).raw
+    keep = [c for c in RAW_NAMES if c in RAW_KEY or c in columns]
+    stamped = inputs.stamped(spark, data_dir)
+    stamped = stamped.select(*keep, *[c for c in ("batch_id", "landed_at", "landing_id") if c not in keep])
+    raw = apply_batches(inputs.raw_history(spark, data_dir).select(keep), stamped).raw
+    return raw.select([F.col(n) if n in keep else F.lit(None).cast(t).alias(n) for n, t in RAW_COLUMNS])
 
 
 def raw_after_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +249,16 @@ def city_identity_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports over the layers after all batches (full refresh of the models).
 
 
-def _models_after_all_batches(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> dict[str, DataFrame]:
+# Raw columns each report over the final layers reads.
+DAILY_INPUTS = ["city_name", "country", "temperature", "temp_min", "temp_max", "humidity", "wind_speed"]
+
+
+def _models_after_all_batches(
+    spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, columns: list[str] | None = None
+) -> dict[str, DataFrame]:
     from nimbus.operators import models as m
 
-    raw = final_raw(spark, data_dir)
+    raw = final_raw(spark, data_dir, columns)
     inter = m.intermediate_observations(raw, zone)
     return {
         "raw": raw,
@@ -254,14 +273,14 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every layer after a full load."""
     from nimbus.operators.quality import layer_counts as counts
 
-    return counts(_models_after_all_batches(spark, data_dir))
+    return counts(_models_after_all_batches(spark, data_dir, columns=DAILY_INPUTS))
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest rows of the readings layer."""
     from nimbus.operators.reports import newest, observation_order
 
-    readings = _models_after_all_batches(spark, data_dir)["readings"]
+    readings = _models_after_all_batches(spark, data_dir, columns=["city_name", "temperature", "humidity"])["readings"]
     return newest(readings, observation_order(), 20, ["id_cidade", "cidade", "data_observacao", "temperatura_celsius", "umidade"])
 
 
@@ -269,7 +288,7 @@ def latest_intermediate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 newest rows of the intermediate layer."""
     from nimbus.operators.reports import newest, observation_order
 
-    inter = _models_after_all_batches(spark, data_dir)["intermediate"]
+    inter = _models_after_all_batches(spark, data_dir, columns=["city_name", "temperature"])["intermediate"]
     return newest(inter, observation_order(), 20, ["id_cidade", "cidade", "data_observacao", "temperatura"])
 
 
@@ -277,7 +296,7 @@ def latest_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest local observation times of the readings layer, raw and formatted."""
     from nimbus.operators.reports import newest, observation_order
 
-    readings = _models_after_all_batches(spark, data_dir)["readings"]
+    readings = _models_after_all_batches(spark, data_dir, columns=[])["readings"]
     return newest(readings, observation_order(), 5, ["data_observacao", "data_observacao_formatada"])
 
 
@@ -286,7 +305,7 @@ def latest_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from nimbus.operators.reports import daily_order, newest
     from nimbus.schemas import DAILY_NAMES
 
-    daily = _models_after_all_batches(spark, data_dir)["daily"]
+    daily = _models_after_all_batches(spark, data_dir, columns=DAILY_INPUTS)["daily"]
     return newest(daily, daily_order(), 20, DAILY_NAMES)
 
 
@@ -294,19 +313,19 @@ def latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest reading of each city after all batches."""
     from nimbus.operators.reports import latest_per_city as board
 
-    return board(final_raw(spark, data_dir))
+    return board(final_raw(spark, data_dir, ["city_name", "country", "weather_main", "temperature", "humidity", "wind_speed"]))
 
 
 def daily_city_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics per city over the complete raw history after all batches."""
-    return _models_after_all_batches(spark, data_dir)["daily"]
+    return _models_after_all_batches(spark, data_dir, columns=DAILY_INPUTS)["daily"]
 
 
 def grain_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grain keys shared by several instants of one city (a repeated daylight-saving hour)."""
     from nimbus.operators.reports import grain_key_collisions as collisions
 
-    return collisions(final_raw(spark, data_dir))
+    return collisions(final_raw(spark, data_dir, []))
 
 
 def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
