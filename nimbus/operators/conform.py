@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.functions import nan_to_null, round_half_away_to_int
+from nimbus.operators.sizing import broadcast_if_small
 from nimbus.schemas import INTEGER_MEASURES, PAYLOAD_COLUMNS, REQUIRED_COLUMNS, SOURCE_NAME
 
 
@@ -83,9 +84,11 @@ def conform_raw(normalized: DataFrame, batch_column: str = "batch_id") -> DataFr
 def stamp_audit_columns(conformed: DataFrame, runs: DataFrame, source_name: str = SOURCE_NAME) -> DataFrame:
     """Add ``ingested_at`` (the run's load time, one value per batch) and ``source_name``.
 
-    ``runs`` holds one row per batch with ``batch_id`` and ``run_ts``.
+    ``runs`` holds one row per batch with ``batch_id`` and ``run_ts``; it is
+    broadcast when its checked size allows, so stamping is a map-side step
+    and a very large batch never concentrates in one shuffle partition.
     """
-    load_times = runs.select("batch_id", F.col("run_ts").alias("ingested_at"))
+    load_times = broadcast_if_small(runs.select("batch_id", F.col("run_ts").alias("ingested_at")))
     stamped = conformed.join(load_times, on="batch_id", how="left")
     cols = [c for c in conformed.columns]
     return stamped.select(*cols, "ingested_at", F.lit(source_name).alias("source_name"))

@@ -1,0 +1,19 @@
+"""Broadcast a join side only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold: a per-batch table (one row per five-minute
+# batch) stays far below this for centuries of history.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged (shuffle join).
+
+    Meant for stored tables and materialised results, whose count is cheap
+    (Parquet footers or checkpointed files).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
