@@ -300,6 +300,11 @@ SELECT city_id, datetime, count(*) AS arrivals,
   min(landed_at) AS first_landed, max(landed_at) AS last_landed
 FROM conformed GROUP BY city_id, datetime HAVING count(*) > 1"""
 
+CITY_IDENTITY_DRIFT_SQL = _with(NORMALIZED, CONFORMED) + """
+SELECT city_id, count(DISTINCT (city_name, country)) AS variants, list_sort(list(DISTINCT city_name)) AS names,
+  min(datetime) AS first_seen, max(datetime) AS last_seen
+FROM conformed GROUP BY city_id HAVING count(DISTINCT (city_name, country)) > 1"""
+
 BATCH_RUN_SUMMARY_SQL = _with(NORMALIZED) + """,
 per_batch AS (
   SELECT batch_id, count(*) AS rows,

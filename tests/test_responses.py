@@ -97,3 +97,18 @@ def test_unknown_fields_match_a_plain_walk(spark):
                 n, b = want.get(p, (0, rid // 5))
                 want[p] = (n + 1, min(b, rid // 5))
     assert got == want
+
+
+def test_fetch_outcomes_per_city_match_a_plain_count(spark):
+    from nimbus.plans.fetching import fetch_outcomes_by_city
+    from nimbus.sources.tables import Warehouse as _W
+
+    wh = _W.create(spark, "t-outcomes")
+    _responses(spark).write.parquet(wh.path("responses.parquet"))
+    got = {r.city_id: (r.requests, r.accepted, r.rejected, r.transport_errors, r.last_accepted_at) for r in fetch_outcomes_by_city(spark, wh.root).collect()}
+    want = {}
+    for rid, status, _, _, accepted, _ in BODIES:
+        city, at = 100 + rid, dt.datetime(2019, 1, 1, 0, rid)
+        n, a, r, t, last = want.get(city, (0, 0, 0, 0, None))
+        want[city] = (n + 1, a + accepted, r + (not accepted), t + (status is None), at if accepted else last)
+    assert got == want
