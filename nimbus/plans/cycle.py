@@ -9,6 +9,7 @@ month partitions.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 from dataclasses import dataclass
 
@@ -51,9 +52,16 @@ class CycleReport:
     reason: str | None = None
 
 
+_DAY_MICROS = 86_400_000_000
+
+
 def _raw_mark_bound(micros: int) -> F.Column:
     """A loose instant bound for ``local time > mark``: no zone is a day away from UTC."""
-    return F.col("datetime") > F.timestamp_micros(F.lit(micros - 86_400_000_000))
+    return F.col("datetime") > F.timestamp_micros(F.lit(micros - _DAY_MICROS))
+
+
+def _day_of(micros: int) -> _dt.date:
+    return (_dt.datetime(1970, 1, 1) + _dt.timedelta(microseconds=micros)).date()
 
 
 def full_refresh(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None) -> DataFrame:
@@ -92,11 +100,12 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
         inter = wh.overwrite("intermediate", intermediate_observations(wh.read("raw"), zone, load_ts), cut_lineage=False)
     else:
         # The mark is read from the layer as stored, before its columns are synced.
-        raw = wh.read("raw")
         if mode == "observed":
             mark, micros = mark_value(wh.read("intermediate"), "data_observacao", "timestamp_ntz")
+            raw = wh.read_since("raw", _day_of(micros - _DAY_MICROS))
             later = raw.filter(_raw_mark_bound(micros)).filter(local_wall_clock("datetime", zone) > mark)
         else:
+            raw = wh.read("raw")
             mark, _ = mark_value(wh.read("intermediate"), "data_ingestao", "timestamp")
             later = raw.filter(F.col("ingested_at") > mark)
         sync_stored_layer(wh, "intermediate", INTERMEDIATE_COLUMNS)
@@ -109,9 +118,7 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
     else:
         mark, micros = mark_value(wh.read("readings"), "data_observacao", "timestamp_ntz")
         sync_stored_layer(wh, "readings", READINGS_COLUMNS)
-        day = F.to_date(F.col("data_referencia"))
-        bound = F.to_date(F.timestamp_add("MICROSECOND", F.lit(micros), F.lit("1970-01-01").cast("timestamp_ntz")))
-        later = inter.filter(day >= bound).filter(F.col("data_observacao") > mark)
+        later = wh.read_since("intermediate", _day_of(micros)).filter(F.col("data_observacao") > mark)
         built = mart_readings(later).checkpoint(eager=True)
         base = wh.touched("readings", built)
         wh.rewrite_partitions("readings", replace_by_key(base, built))

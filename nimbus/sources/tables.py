@@ -102,6 +102,18 @@ class Warehouse:
             df = df.drop(part)
         return df
 
+    def read_since(self, layer: str, first_day) -> DataFrame:
+        """Stored rows of the partitions on or after ``first_day`` (a ``datetime.date``).
+
+        The bound is a partition filter, so older partitions are never listed
+        into the scan; callers still apply their exact row filter.
+        """
+        part = LAYER_PARTITIONING[layer][0]
+        if part == "obs_month":
+            first_day = first_day.replace(day=1)
+        stored = self.read(layer, with_partition=True)
+        return stored.where(F.col(part) >= F.lit(first_day)).drop(part)
+
     def _with_partition(self, layer: str, df: DataFrame) -> tuple[DataFrame, str | None]:
         part, expr = LAYER_PARTITIONING.get(layer, (None, None))
         if part is None:

@@ -79,3 +79,23 @@ def test_first_refresh_builds_missing_layers(spark):
     wh.overwrite("raw", _warehouse(spark, "t-src").read("raw"))
     readings = refresh_models(wh)
     assert readings.count() == 2 and mart_readings(wh.read("intermediate")).count() == 2
+
+
+def test_scheduled_cycle_equals_the_set_based_step(spark):
+    from nimbus.operators.conform import conform_raw, stamp_audit_columns
+    from nimbus.operators.incremental import apply_batches
+    from nimbus.operators.normalize import normalize_observations
+    from nimbus.plans import history, inputs
+    from nimbus.schemas import READINGS_NAMES
+    from tests.conftest import data_dir
+
+    where = data_dir("sf0.01")
+    batch = history.default_batch(spark, where)
+    got = history.scheduled_batch_run(spark, where, batch)
+    raw0 = inputs.raw_history(spark, where)
+    obs = inputs.observations(spark, where).where(F.col("batch_id") == batch)
+    stamped = stamp_audit_columns(conform_raw(normalize_observations(obs)), inputs.runs(spark, where))
+    inter0 = intermediate_observations(raw0)
+    step = apply_batches(raw0, stamped, inter0, mart_readings(inter0))
+    cols = [c for c in READINGS_NAMES if c != "data_carga_dw"]
+    assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in step.readings.select(cols).collect())

@@ -39,3 +39,17 @@ def test_core_jobs_run_without_python_and_push_filters(spark):
     assert "ReadSchema: struct<city_id:bigint,datetime:timestamp>" in _plan(hour)
     mark = history.batch_run_summary(spark, where)
     assert "PythonUDF" not in _plan(mark)
+
+
+def test_incremental_reads_prune_partitions(spark):
+    from nimbus.operators.models import intermediate_observations
+    from nimbus.plans import inputs
+    from nimbus.sources.tables import Warehouse
+
+    wh = Warehouse.create(spark, "t-prune")
+    raw = wh.overwrite("raw", inputs.raw_history(spark, data_dir("sf0.001")), cut_lineage=False)
+    wh.overwrite("intermediate", intermediate_observations(raw), cut_lineage=False)
+    plan = _plan(wh.read_since("raw", dt.date(2018, 11, 20)))
+    assert "PartitionFilters: [isnotnull(obs_month#" in plan and "obs_month#" in plan and ">= 2018-11-01" in plan
+    assert "PartitionFilters: [isnotnull(dia_local" in _plan(wh.read_since("intermediate", dt.date(2018, 11, 20)))
+    assert wh.read_since("raw", dt.date(2018, 11, 20)).count() < raw.count()
