@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.plans import fetching, history, layers, streams, transform
+from nimbus.plans import fetching, history, layers, pipeline, streams, transform
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,7 @@ JOBS: dict[str, Job] = {
     "incremental_intermediate": history.incremental_intermediate,
     "incremental_readings": history.incremental_readings,
     "scheduled_batch_run": history.scheduled_batch_run,
+    "fetch_batch_pipeline": pipeline.fetch_batch_pipeline,
     # fetched responses
     "accept_responses": fetching.accept_responses,
     "fetch_outcomes_by_city": fetching.fetch_outcomes_by_city,

@@ -81,22 +81,41 @@ class Warehouse:
 
     def exists(self, layer: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(layer)).schema
+            self._scan(self.path(layer)).schema
             return True
         except AnalysisException as e:
             if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return False
             raise
 
+    def _scan(self, path: str, schema: str | None = None) -> DataFrame:
+        """``spark.read.parquet`` of a layer folder.
+
+        Partition folders are listed when the read is planned. On a cluster that
+        listing is a parallel Spark job once a layer has many folders; on a local
+        master the job would run on the same machine, so the folders are listed
+        directly instead.
+        """
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        if not self.spark.sparkContext.master.startswith("local"):
+            return reader.parquet(path)
+        key = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "1000000")
+        try:
+            return reader.parquet(path)
+        finally:
+            self.spark.conf.set(key, before)
+
     def read(self, layer: str, with_partition: bool = False) -> DataFrame:
         """The stored layer; the physical partition column is dropped unless asked for."""
         try:
-            df = self.spark.read.parquet(self.path(layer))
+            df = self._scan(self.path(layer))
         except AnalysisException as e:
             # A layer written from no rows holds no data files: read it with its schema.
             if e.getCondition() != "UNABLE_TO_INFER_SCHEMA" or layer not in LAYER_SCHEMAS:
                 raise
-            df = self.spark.read.schema(LAYER_SCHEMAS[layer]).parquet(self.path(layer))
+            df = self._scan(self.path(layer), LAYER_SCHEMAS[layer])
         part = LAYER_PARTITIONING.get(layer, (None, None))[0]
         if part and part in df.columns and not with_partition:
             df = df.drop(part)

@@ -99,3 +99,26 @@ def test_scheduled_cycle_equals_the_set_based_step(spark):
     step = apply_batches(raw0, stamped, inter0, mart_readings(inter0))
     cols = [c for c in READINGS_NAMES if c != "data_carga_dw"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in step.readings.select(cols).collect())
+
+
+def test_pipeline_from_fetched_responses(spark):
+    import datetime as dt
+    import json
+
+    from nimbus.plans.pipeline import run_pipeline
+
+    wh = _warehouse(spark, "t-pipeline")
+    # Made up for the test: one batch of fetched responses, one good payload, one array of two, one error.
+    good = {"id": 1001, "name": "Alfa", "dt": 1771124400, "main": {"temp": 22.5, "humidity": 70}, "weather": [{"main": "Rain"}], "sys": {"country": "BR"}}
+    pair = [dict(good, id=1002, name="Beta", dt=1771124700), dict(good, id=1002, name="Beta", dt=1771125000)]
+    responses = spark.createDataFrame(
+        [
+            (1, 1, 1001, dt.datetime(2026, 2, 15, 3, 0), 200, 10, None, json.dumps(good)),
+            (2, 1, 1002, dt.datetime(2026, 2, 15, 3, 1), 200, 10, None, json.dumps(pair)),
+            (3, 1, 1003, dt.datetime(2026, 2, 15, 3, 2), 500, 10, None, "<html>down</html>"),
+        ],
+        "response_id bigint, batch_id bigint, city_id bigint, requested_at timestamp, status int, elapsed_ms int, error string, body string",
+    )
+    report = run_pipeline(wh, responses, runs(spark, [0, 1]))
+    assert not report.failed and report.raw_rows == 5
+    assert sorted(r.temperatura for r in wh.read("intermediate").collect()) == [10.0, 20.0, 22.5, 22.5, 22.5]
