@@ -53,3 +53,15 @@ def test_incremental_reads_prune_partitions(spark):
     assert "PartitionFilters: [isnotnull(obs_month#" in plan and "obs_month#" in plan and ">= 2018-11-01" in plan
     assert "PartitionFilters: [isnotnull(dia_local" in _plan(wh.read_since("intermediate", dt.date(2018, 11, 20)))
     assert wh.read_since("raw", dt.date(2018, 11, 20)).count() < raw.count()
+
+
+def test_mark_loss_report_adds_up_to_both_layers(spark):
+    from pyspark.sql import functions as F
+
+    where = data_dir("sf0.001")
+    loss = history.daily_mark_loss(spark, where).agg(
+        F.sum("full_readings").alias("full"), F.sum("incremental_readings").alias("inc"), F.sum("missing_readings").alias("gap")
+    ).first()
+    assert loss.full == history.final_raw(spark, where).count()
+    assert loss.inc == history.incremental_history(spark, where).count()
+    assert loss.gap == loss.full - loss.inc
