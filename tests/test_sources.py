@@ -52,3 +52,27 @@ def test_jdbc_round_trip_keeps_types_and_values(spark):
     back = roundtrip(raw, embedded_derby_url(), "raw_copy", "city_id", 3)
     assert [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in raw.schema.fields]
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in raw.collect())
+
+
+def test_fetch_retries_transport_errors_and_server_errors(spark):
+    from nimbus.sources.http import fetch_payloads
+
+    def transport(url, timeout):
+        # Made up for the test: a weather API that answers per city id.
+        from urllib.parse import parse_qs, urlparse
+
+        city = int(parse_qs(urlparse(url).query)["id"][0])
+        calls[city] = calls.get(city, 0) + 1
+        if city == 1:
+            return (None, None, "timed out") if calls[city] < 3 else (200, '{"id": 1}', None)
+        if city == 2:
+            return 503, "busy", None
+        return 404, '{"cod": "404"}', None
+
+    calls = {}
+    requests = spark.createDataFrame([(10, 1, "metric"), (20, 2, "metric"), (30, 3, None)], "request_id bigint, city_id bigint, units string")
+    got = {r.city_id: r for r in fetch_payloads(requests, "not-a-key", "http://weather.invalid", transport, retries=2, backoff_seconds=0).collect()}
+    assert (got[1].status, got[1].attempts, got[1].body) == (200, 3, '{"id": 1}')
+    assert (got[2].status, got[2].attempts) == (503, 3)
+    assert (got[3].status, got[3].attempts, got[3].error) == (404, 1, None)
+    assert all("not-a-key" not in str(r) for r in got.values())
