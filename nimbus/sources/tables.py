@@ -38,13 +38,18 @@ def _local_day_partition() -> Column:
     return F.to_date("data_referencia")
 
 
+def _local_month_partition() -> Column:
+    return F.trunc(F.to_date("data_referencia"), "month")
+
+
 # Layer -> (physical partition column, expression deriving it from the layer's columns).
 LAYER_PARTITIONING = {
     "raw": ("obs_month", _raw_partition),
     "raw_base": ("obs_month", _raw_partition),
     "intermediate": ("dia_local", _local_day_partition),
     "readings": ("dia_local", _local_day_partition),
-    "daily": ("dia_local", _local_day_partition),
+    # One row per city and day: small enough for month folders at any scale.
+    "daily": ("mes_local", _local_month_partition),
 }
 # Stored schemas of the keyed layers (the partition column comes last), so that
 # an empty layer reads back with its columns.
