@@ -133,7 +133,7 @@ class Warehouse:
         into the scan; callers still apply their exact row filter.
         """
         part = LAYER_PARTITIONING[layer][0]
-        if part == "obs_month":
+        if part in ("obs_month", "mes_local"):
             first_day = first_day.replace(day=1)
         stored = self.read(layer, with_partition=True)
         return stored.where(F.col(part) >= F.lit(first_day)).drop(part)
