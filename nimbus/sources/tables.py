@@ -30,6 +30,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Tasks a layer write uses: one per core of the cluster.
+
+    Rows are range-partitioned over (partition, key), so a large partition is
+    split across tasks and small ones share a task, and file counts follow the
+    cluster size rather than the shuffle setting.
+    """
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
 def _raw_partition() -> Column:
     return F.trunc(F.to_date(utc_wall_clock("datetime")), "month")
 
@@ -142,7 +152,7 @@ class Warehouse:
         part, expr = LAYER_PARTITIONING.get(layer, (None, None))
         if part is None:
             return df, None
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = write_tasks(self.spark)
         order = [c for c in LAYER_ORDER.get(layer, ()) if c in df.columns]
         return df.withColumn(part, expr()).repartitionByRange(tasks, part, *order), part
 
