@@ -72,14 +72,24 @@ def grain_key_collisions(raw: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def rows_missing_from_layer(raw: DataFrame, layer: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Raw rows whose intermediate image (load time ignored) equals no row of ``layer``.
 
-    NULLs compare equal. The comparison is one anti join on the image's
-    columns, shuffled on the grain key.
+    NULLs compare equal. The anti join is keyed on the grain key, the
+    ingestion time and one struct of the remaining columns (struct equality
+    treats NULL fields as equal), so it shuffles on three keys, not on every
+    column.
     """
     compared = [c for c in INTERMEDIATE_NAMES if c != "data_carga_dw"]
+    rest = [c for c in compared if c not in ("chave_grao_clima", "data_ingestao")]
     image = intermediate_observations(raw, zone, carry=("city_id", "datetime", "ingested_at"))
-    stored = layer.select([F.col(c).alias(f"_s_{c}") for c in compared])
-    cond = F.col("chave_grao_clima") == F.col("_s_chave_grao_clima")
-    for c in compared[1:]:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    image = image.withColumn("_rest", F.struct(*rest))
+    stored = layer.select(
+        F.col("chave_grao_clima").alias("_s_key"),
+        F.col("data_ingestao").alias("_s_ingested"),
+        F.struct(*rest).alias("_s_rest"),
+    )
+    cond = (
+        F.col("chave_grao_clima").eqNullSafe(F.col("_s_key"))
+        & F.col("data_ingestao").eqNullSafe(F.col("_s_ingested"))
+        & F.col("_rest").eqNullSafe(F.col("_s_rest"))
+    )
     missing = image.join(stored, cond, "left_anti")
     return missing.select("city_id", "datetime", F.col("data_observacao").alias("local_time"), "ingested_at")
