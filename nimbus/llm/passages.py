@@ -158,7 +158,10 @@ def _results(ids: np.ndarray, joined: bytes, w: Words, gone: np.ndarray, with_te
         text = b" ".join([joined[a:b] for a, b in zip(w.starts[kept].tolist(), w.ends[kept].tolist(), strict=True)])
         removed.append(int(n_words[d]) - len(kept))
         digests.append(hashlib.sha256(text).hexdigest())
-        texts.append(text.decode() if with_text else None)
+        if with_text:
+            # The kept runs with the white space inside them as it was.
+            runs = np.split(kept, np.flatnonzero(np.diff(kept) > 1) + 1) if len(kept) else []
+            texts.append(b"\n".join(joined[w.starts[r[0]] : w.ends[r[-1]]] for r in runs).decode())
     out = {"doc_id": (ids, pa.int64()), "n_words": (n_words, pa.int64()), "n_removed": (removed, pa.int64()), "kept_sha256": (digests, pa.string())}
     return ex.batch(out | ({"kept_text": (texts, pa.string())} if with_text else {}))
 
@@ -171,7 +174,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, with_text: bool
     earlier: in a smaller doc_id, or further up in the same document. Windows are judged on the input.
 
     Returns doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by one space) and, on request,
-    kept_text. A null or empty text has no words and the hash of the empty string; rows with a null doc_id
+    kept_text, the stretches that stay, one per line. A null or empty text has no words and the hash of the empty string; rows with a null doc_id
     have no place in the order and are left out; an empty table gives an empty result.
     """
     chunked = ex.chunks(docs)

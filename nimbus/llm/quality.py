@@ -93,3 +93,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
                 yield _judge(rows.column(0)[start:end], texts, packer)
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(run, _SCHEMA)
+
+
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of docs, all columns included, that judge_quality would keep."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(3)
+        for rows in batches:
+            for start, end, texts in slices(rows):
+                part = rows.slice(start, end - start)
+                yield part.filter(_judge(pa.nulls(len(texts), pa.int64()), texts, packer).column("kept"))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -32,6 +32,8 @@ from nimbus.llm.words import FOLDED_CODES, mix, rolling, slices, split_words
 _U = np.uint64
 #: Documents, and bytes of text, that a block of a large group holds.
 BLOCK_DOCS, BLOCK_BYTES = 512, 4 << 20
+#: A family of copies of at most so many blocks is compared as a whole.
+FAMILY_BLOCKS = 8
 
 
 def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,18 +159,36 @@ def _verify(n: int, percent: int):
     return run
 
 
-def _blocks(shared: DataFrame) -> DataFrame:
-    """(key, i, j, doc_id): the comparisons to make. Each group of documents is dealt into blocks of bounded size
-    and every two blocks of a group meet once. Groups with the same members are compared under one key."""
-    member = F.xxhash64("doc_id")
-    groups = shared.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size"), F.bit_xor(member).alias("x"), F.sum(member.cast("decimal(20,0)")).alias("y"))
-    groups = groups.where("n > 1").groupBy("n", "size", "x", "y").agg(F.min("key").alias("key"))
-    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("size") / BLOCK_BYTES))
-    dealt = shared.join(groups.select("key", n_blocks.alias("blocks")), "key").withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(7)), "blocks"))
+def _dealt(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(key, i, j, doc_id): each group of documents dealt into blocks, every two blocks of a group meeting once."""
+    dealt = members.join(sizes.select("key", "blocks"), "key").withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(7)), "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     return dealt.withColumn("other", other).select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
 
 
+def _comparisons(shared: DataFrame) -> DataFrame:
+    """The comparisons to make among documents with equal keys, as (key, i, j, doc_id).
+
+    Close copies share most of their keys, so the groups of a family overlap. A document is sent once per
+    block of its whole family where that is cheap, and else to the groups of its own keys; either way every two
+    documents with an equal key meet. Of the groups of a large family, one is left out when another is
+    the largest for each of its members, and so holds them all.
+    """
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("size") / BLOCK_BYTES))
+    size = [F.count("*").alias("n"), F.sum("n_bytes").alias("size")]
+    groups = shared.groupBy("key").agg(*size, F.min("doc_id").alias("first")).where("n > 1")
+    grouped = ex.saved(shared.join(groups, "key"))
+    family = components(grouped.select("doc_id", "first")).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    related = ex.saved(grouped.select("doc_id", "n_bytes").distinct().join(family, "doc_id"))
+    families = ex.saved(related.groupBy(F.col("family").alias("key")).agg(*size).withColumn("blocks", n_blocks))
+    whole = _dealt(related.select(F.col("family").alias("key"), "doc_id"), families.where(F.col("blocks") <= FAMILY_BLOCKS))
+    large = related.join(families.where(F.col("blocks") > FAMILY_BLOCKS).select(F.col("key").alias("family")), "family", "left_semi")
+    rest = grouped.join(large.select("doc_id"), "doc_id", "left_semi")
+    largest = rest.groupBy("doc_id").agg(F.max(F.struct("n", "key")).alias("top"))
+    kept = rest.join(largest, "doc_id").groupBy("key", "n", "size").agg(F.min("top.key").alias("low"), F.max("top.key").alias("high")).where("low < high or low = key")
+    return whole.unionByName(_dealt(rest.select("key", "doc_id"), kept.withColumn("blocks", n_blocks)))
+
+
 def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
     """Link all documents whose shingle sets are similar and name each one's component.
 
@@ -196,7 +216,7 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), rows.column(0).take(pa.array(of)), rows.column(2).take(pa.array(of))], ["key", "doc_id", "n_bytes"])
 
     members = named.select("doc_id", "keys", "n_bytes").mapInArrow(spread, "key long, doc_id long, n_bytes long")
-    tasks = _blocks(ex.saved(members.join(keys, "key")))
+    tasks = _comparisons(members.join(keys, "key"))
     verified = tasks.join(source, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_verify(shingle, percent), "a long, b long")
     joined = named.join(components(verified).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = joined.select(*alike, F.coalesce("component", "doc_id").alias("component"))

@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 20
 #: ASCII white space: space and the control characters from tab to carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: The same and ASCII punctuation.
+PUNCTUATION = SPACE | np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
 _STEP = _U(0xD6E8FEB86659FD93)
@@ -85,11 +87,11 @@ class Words:
         return np.flatnonzero(at <= last)
 
 
-def split_words(texts: list[bytes], codes: np.ndarray = BYTE_CODES) -> tuple[bytes, Words]:
-    """The texts joined by newlines, and their words: runs of characters other than ASCII white space."""
+def split_words(texts: list[bytes], codes: np.ndarray = BYTE_CODES, gaps: np.ndarray = SPACE) -> tuple[bytes, Words]:
+    """The texts joined by newlines, and their words: runs of bytes other than gaps (ASCII white space)."""
     joined = b"\n".join(texts)
     data = np.frombuffer(joined, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], SPACE[data], [True]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
     up, down = _powers_to(len(data) + 1)
