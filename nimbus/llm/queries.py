@@ -12,6 +12,7 @@ from nimbus.llm.passages import remove_repeated_passages
 from nimbus.llm.quality import judge_quality
 from nimbus.llm.reputation import filter_urls
 from nimbus.llm.similar import similar_components
+from nimbus.llm.suffixes import remove_repeated_bytes
 from nimbus.llm.toxicity import score_toxicity
 from nimbus.sources.tables import read_table
 
@@ -63,3 +64,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "flagged")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without strings of 100 bytes or more that occur earlier in the corpus."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"))
