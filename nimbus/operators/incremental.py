@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from nimbus.functions import local_wall_clock
 from nimbus.operators.models import intermediate_observations, mart_readings
-from nimbus.operators.sizing import broadcast_if_small
 from nimbus.operators.upsert import latest_per_key, replace_by_key, upsert
 from nimbus.schemas import DEFAULT_ZONE, RAW_KEY, RAW_NAMES
 from nimbus.session import checkpoint_root
@@ -221,7 +220,7 @@ def apply_batches(
     batch_max = per_batch.groupBy("batch_id").agg(F.max("ingested_at").alias("load_ts")).join(
         candidates.groupBy("batch_id").agg(F.max("_t").alias("bmax")), "batch_id"
     )
-    marks = broadcast_if_small(prefix_marks(batch_max, start_mark).select("batch_id", "batch_mark", "load_ts").checkpoint(eager=True))
+    marks = prefix_marks(batch_max, start_mark).select("batch_id", "batch_mark", "load_ts").checkpoint(eager=True)
     selected = candidates.join(marks, "batch_id").filter(
         F.col("_t") > F.col("batch_mark")
     )

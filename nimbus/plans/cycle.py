@@ -195,6 +195,6 @@ def run_cycle(
     raw_rows = upsert_batch(wh, batch_rows, runs)
     if models:
         run = runs.filter(F.col("batch_id") == F.lit(batch_id)).select(F.unix_micros("run_ts").alias("m")).first()
-        refresh_models(wh, zone, F.timestamp_micros(F.lit(run["m"])) if run else None)
+        refresh_with_fallback(wh, zone, F.timestamp_micros(F.lit(run["m"])) if run else None)
     return CycleReport(batch_id, raw_rows)
 

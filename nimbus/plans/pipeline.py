@@ -17,8 +17,9 @@ from nimbus.schemas import DEFAULT_ZONE, PAYLOAD_SCHEMA
 from nimbus.sources.payloads import land_payloads, read_landed
 from nimbus.sources.tables import Warehouse
 
-# Payloads per response are numbered within it; landing ids keep them apart.
-ELEMENTS_PER_RESPONSE = 1000
+# A body is shorter than 2^31 bytes and a payload object takes at least seven of
+# them, so a payload's number within its response fits in 29 bits.
+ELEMENT_BITS = 29
 
 
 def landed_observations(wh: Warehouse, responses: DataFrame) -> DataFrame:
@@ -29,13 +30,12 @@ def landed_observations(wh: Warehouse, responses: DataFrame) -> DataFrame:
     """
     path = wh.path("landing_json")
     land_payloads(payload_objects(responses), path)
-    batches = [r.batch_id for r in responses.select("batch_id").distinct().collect()]
-    landed = read_landed(wh.spark, path).where(F.col("batch_id").isin(batches))
+    landed = read_landed(wh.spark, path).join(responses.select("batch_id").distinct(), "batch_id", "left_semi")
     parsed = parse_payload_text(landed.select("response_id", "element_index", "batch_id", "payload"))
     arrivals = responses.select("response_id", F.col("requested_at").alias("landed_at"))
     rows = parsed.join(arrivals, "response_id")
     return rows.select(
-        (F.col("response_id") * ELEMENTS_PER_RESPONSE + F.col("element_index")).alias("landing_id"),
+        (F.shiftleft("response_id", ELEMENT_BITS) + F.col("element_index")).alias("landing_id"),
         "batch_id",
         "landed_at",
         *[f.name for f in PAYLOAD_SCHEMA.fields],

@@ -13,6 +13,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,7 +37,8 @@ def http_transport(url: str, timeout: float) -> tuple:
     except urllib.error.HTTPError as e:
         return e.code, e.read().decode("utf-8", errors="replace"), None
     except Exception as e:
-        return None, None, f"{type(e).__name__}: {e}"
+        # The error's text may hold the url, and with it the key.
+        return None, None, type(e).__name__
 
 
 def current_weather_url(base_url: str, city_id: int, units: str, api_key: str) -> str:
@@ -52,31 +54,36 @@ def fetch_payloads(
     timeout: float = 10.0,
     retries: int = 2,
     backoff_seconds: float = 1.0,
+    in_flight: int = 8,
 ) -> DataFrame:
     """One row per request (``request_id``, ``city_id``, ``units``): status, body, error and attempts.
 
     A transport error, 429 or 5xx is retried up to ``retries`` times with
-    linear backoff; the last outcome is kept. Nothing raises.
+    linear backoff; the last outcome is kept. Nothing raises. Requests are
+    spread over all cores, and each task keeps ``in_flight`` of them open.
     """
 
+    def one(request: tuple) -> tuple:
+        rid, cid, units = request
+        url = current_weather_url(base_url, cid, units or "metric", api_key)
+        started = pd.Timestamp.now(tz="UTC")
+        attempts = 0
+        while True:
+            attempts += 1
+            t0 = time.monotonic()
+            status, body, error = transport(url, timeout)
+            elapsed = int((time.monotonic() - t0) * 1000)
+            if attempts > retries or (status is not None and status not in RETRY_STATUSES):
+                return rid, cid, started, status, elapsed, error, body, attempts
+            time.sleep(backoff_seconds * attempts)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rid, cid, units in zip(pdf["request_id"], pdf["city_id"], pdf["units"]):
-                url = current_weather_url(base_url, cid, units or "metric", api_key)
-                started = pd.Timestamp.now(tz="UTC")
-                attempts = 0
-                while True:
-                    attempts += 1
-                    t0 = time.monotonic()
-                    status, body, error = transport(url, timeout)
-                    elapsed = int((time.monotonic() - t0) * 1000)
-                    if attempts > retries or (status is not None and status not in RETRY_STATUSES):
-                        break
-                    time.sleep(backoff_seconds * attempts)
-                out.append((rid, cid, started, status, elapsed, error, body, attempts))
-            yield pd.DataFrame(
-                out, columns=["request_id", "city_id", "requested_at", "status", "elapsed_ms", "error", "body", "attempts"]
-            ).astype({"status": "Int32", "elapsed_ms": "Int32", "attempts": "Int32"})
-
-    return requests.select("request_id", "city_id", F.col("units").cast("string")).mapInPandas(fetch, FETCH_SCHEMA)
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                out = list(pool.map(one, zip(pdf["request_id"], pdf["city_id"], pdf["units"])))
+                yield pd.DataFrame(
+                    out, columns=["request_id", "city_id", "requested_at", "status", "elapsed_ms", "error", "body", "attempts"]
+                ).astype({"status": "Int32", "elapsed_ms": "Int32", "attempts": "Int32"})
+
+    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
+    return spread.select("request_id", "city_id", F.col("units").cast("string")).mapInPandas(fetch, FETCH_SCHEMA)

@@ -22,7 +22,6 @@ def data_dir(name: str) -> str:
 def spark():
     session = build_session("nimbus-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="nimbus-tests-"))
     yield session

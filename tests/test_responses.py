@@ -112,3 +112,18 @@ def test_fetch_outcomes_per_city_match_a_plain_count(spark):
         n, a, r, t, last = want.get(city, (0, 0, 0, 0, None))
         want[city] = (n + 1, a + accepted, r + (not accepted), t + (status is None), at if accepted else last)
     assert got == want
+
+
+def test_only_whole_json_bodies_are_accepted(spark):
+    # Made-up bodies: each holds more, or less, than one JSON value.
+    bodies = ['{"id":1} xyz', '{"id":1}{"id":2}', '[{"id":1}] ]', '{"id":1}, {"id":2}', '{"id":1}', ' [{"id":1}]\n']
+    rows = [(i, 0, 1, 200, None, b) for i, b in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "response_id bigint, batch_id bigint, city_id bigint, status int, error string, body string")
+    got = {r.response_id: r.accepted for r in accept_responses(df).collect()}
+    assert got == {0: False, 1: False, 2: False, 3: False, 4: True, 5: True}
+
+
+def test_text_in_a_number_field_is_null(spark):
+    df = spark.createDataFrame([(1, '{"id":1,"main":{"temp":"NaN","humidity":50}}')], "response_id bigint, payload string")
+    main = parse_payload_text(df).first()["main"]
+    assert main["temp"] is None and main["humidity"] == 50
