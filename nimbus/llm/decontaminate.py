@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm.exchange import batch
-from nimbus.llm.words import FOLDED_CODES, PUNCTUATION, Words, rolling, slices, split_words
+from nimbus.llm.words import PUNCTUATION, Words, rolling, slices, split_words
 
 _U = np.uint64
 RADIUS, BLOCKS = 3, 4
@@ -66,7 +66,7 @@ class FingerprintIndex:
 
 
 def _split(texts: list[bytes]) -> Words:
-    return split_words(texts, FOLDED_CODES, PUNCTUATION)[1]
+    return split_words([t.decode(errors="replace").lower().encode() for t in texts], gaps=PUNCTUATION)[1]
 
 
 def _shingles(hashes: np.ndarray) -> Counter:
@@ -120,8 +120,8 @@ def _passes(benchmark: DataFrame, item: str) -> list[Benchmark]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Every document that holds a benchmark item, or a text much like one.
 
-    docs needs doc_id and text, benchmark item_id and text; other columns are ignored. Letters A-Z are lower-cased
-    and punctuation separates words. Similarity is the weighted Jaccard of five-word shingles, each weighing as often as it
+    docs needs doc_id and text, benchmark item_id and text; other columns are ignored. Case doesn't
+    count, and punctuation separates words. Similarity is the weighted Jaccard of five-word shingles, each weighing as often as it
     occurs, between the item and as many words of the document.
 
     Returns doc_id, item_id, similarity and first_word, once per pair. Null and empty texts hold nothing;
