@@ -101,6 +101,12 @@ def cuts(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return np.append(np.searchsorted(hashes, firsts), len(hashes))
 
 
+def reply(rows: list[dict], sizes: list[int], flag: np.ndarray) -> pa.Table:
+    """A bucket's answer to each chunk that sent it hashes: one bit for each; chunks with none set get no row."""
+    parts = [(r, x) for r, x in zip(rows, np.split(flag, np.cumsum(sizes)[:-1]), strict=True) if x.any()]
+    return pa.Table.from_batches([batch({"bucket": ([r["bucket"] for r, _ in parts], pa.int32()), "chunk": ([r["chunk"] for r, _ in parts], pa.int64()), "found": ([bits(x) for _, x in parts], pa.binary())})])
+
+
 def answered(asked: DataFrame, name: str) -> DataFrame:
     """One row per chunk with what all buckets said; a chunk has few buckets' worth of hashes, so this is small."""
     return saved(asked.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "found")).alias(name)))

@@ -82,12 +82,7 @@ def _hit_blocks(group: pa.Table) -> pa.Table:
     found &= (np.diff(np.append(start, len(keys))) > 1) | np.logical_or.reduceat(again[order], start)
     hit = np.zeros(len(keys), bool)
     hit[order] = np.repeat(found, np.diff(np.append(start, len(keys))))
-    return _reply(rows, sizes, hit)
-
-
-def _reply(rows: list[dict], sizes: list[int], flag: np.ndarray) -> pa.Table:
-    parts = [(r, x) for r, x in zip(rows, np.split(flag, np.cumsum(sizes)[:-1]), strict=True) if x.any()]
-    return pa.Table.from_batches([ex.batch({"bucket": ([r["bucket"] for r, _ in parts], pa.int32()), "chunk": ([r["chunk"] for r, _ in parts], pa.int64()), "found": ([ex.bits(x) for _, x in parts], pa.binary())})])
+    return ex.reply(rows, sizes, hit)
 
 
 def _extend(window: int, n_bits: int):
@@ -128,7 +123,7 @@ def later_windows(group: pa.Table) -> pa.Table:
     least = np.minimum.reduceat(ids[order], start)
     later = np.zeros(len(keys), bool)
     later[order] = ids[order] > np.repeat(least, np.diff(np.append(start, len(keys))))
-    return _reply(rows, sizes, later)
+    return ex.reply(rows, sizes, later)
 
 
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:

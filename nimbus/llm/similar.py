@@ -7,8 +7,8 @@ differ never exceeds the symmetric difference. Two sets of similarity t or more
 equal segments finds every such pair. The number of segments follows the set's size, so sketches are made for a
 band of sizes; a document near a band's upper end also makes the next band's.
 
-Segments with at most one shingle are met by chance. There are spare segments, and a document with
-no more such segments than spares leaves them out: what it shares with a partner can't be those alone.
+Thin segments, of at most one shingle, are met by chance. There are as many spare segments as thin ones are expected,
+and a document with no more thin segments than that leaves them out: what it shares with a partner can't be those alone.
 
 Documents that share a segment are compared exactly, set against set, in groups. Groups with the same members
 count once; large ones are dealt over tasks as pairs of blocks.
@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from math import floor
+from functools import cache
+from math import exp, floor
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from nimbus.llm import exchange as ex
 from nimbus.llm.components import components
-from nimbus.llm.words import FOLDED_CODES, mix, rolling, slices, split_words
+from nimbus.llm.words import FOLDED_CODES, mix, rolling, split_words
 
 _U = np.uint64
 #: Documents, and bytes of text, that a block of a large group holds.
@@ -63,15 +64,30 @@ def _band(size: int) -> tuple[int, int, int]:
     return number, low, high
 
 
-def segment_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
-    """The sketch segments of one set as join keys, for its own band and, if a partner may lie there, the next."""
+@cache
+def _layout(low: int, high: int, similarity: float) -> tuple[int, int]:
+    """Segments of a band's sketches, and how many of them are spare: as many as are likely to be thin."""
+    differ = floor(2 * (high - 1) * (1 - similarity) / (1 + similarity) + 1e-9)
+    spare = 0
+    while differ:
+        filled = low * similarity / (differ + 1 + spare)
+        thin = (differ + 1 + spare) * exp(-filled) * (1 + filled)
+        if spare >= min(thin * 1.2 + 2, differ + 1):
+            break
+        spare += 1 + differ // 100
+    return differ + 1 + spare, spare
+
+
+def segment_keys(shingles: np.ndarray, similarity: float) -> list[tuple[np.ndarray, int]]:
+    """The sketch segments of one set as join keys, for its own band and, if a partner may lie there, the next.
+
+    With each band's keys comes how many of them a partner has at least.
+    """
     size = len(shingles)
-    number, _, high = _band(size)
+    number, low, high = _band(size)
     out = []
-    for band in [(number, high)] + [(number + 1, max(high + 1, high * 5 // 4))] * (size / similarity >= high):
-        differ = floor(2 * (band[1] - 1) * (1 - similarity) / (1 + similarity) + 1e-9)
-        spare = 0 if differ == 0 else 2 + differ // 50
-        segments = differ + 1 + spare
+    for band in [(number, low, high)] + [(number + 1, high, max(high + 1, high * 5 // 4))] * (size / similarity >= high):
+        segments, spare = _layout(band[1], band[2], similarity)
         segment = ((shingles >> _U(32)) * _U(segments) >> _U(32)).astype(np.int64)
         order = np.argsort(segment, kind="stable")
         counts = np.bincount(segment, minlength=segments)
@@ -80,47 +96,82 @@ def segment_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
         ends = np.cumsum(counts)
         keys = mix(sums[ends] ^ sums[ends - counts] ^ mix(np.arange(segments, dtype=np.uint64) + _U(band[0] << 32) + _U(1)))
         thin = counts <= 1
-        out.append(keys[~thin] if 0 < thin.sum() <= spare else keys)
-    return np.concatenate(out)
+        left_out = int(thin.sum()) if thin.sum() <= spare else 0
+        out.append((keys[~thin] if left_out else keys, 1 + spare - left_out))
+    return out
+
 
+def _describe(n: int):
+    """Each text's set in short: its size and two sums that equal sets share."""
 
-def _sketch(n: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for start, end, texts in slices(rows):
-                sets, bounds = shingle_sets(texts, n)
-                own = [sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield ex.batch({
-                    "doc_id": (rows.column(0)[start:end], pa.int64()), "n_shingles": (np.diff(bounds), pa.int64()),
-                    "one": ([int(np.sum(x, dtype=np.uint64).view(np.int64)) for x in own], pa.int64()),
-                    "two": ([int(np.sum(mix(x), dtype=np.uint64).view(np.int64)) for x in own], pa.int64()),
-                    "keys": ([segment_keys(x, similarity).tobytes() if len(x) else b"" for x in own], pa.binary()),
-                    "n_bytes": ([len(t) for t in texts], pa.int64()),
-                })
+        for row in (r for rows in batches for r in rows.to_pylist()):
+            ids, texts = ex.opened(row)
+            sets, bounds = shingle_sets(texts, n)
+            own = [sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield ex.batch({
+                "chunk": ([row["chunk"]] * len(ids), pa.int64()), "doc_id": (ids, pa.int64()), "n_shingles": (np.diff(bounds), pa.int64()),
+                "one": ([int(np.sum(x, dtype=np.uint64).view(np.int64)) for x in own], pa.int64()),
+                "two": ([int(np.sum(mix(x), dtype=np.uint64).view(np.int64)) for x in own], pa.int64()),
+                "n_bytes": ([len(t) for t in texts], pa.int64()),
+            })
     return run
 
 
-def _asked(n_bits: int):
-    """Each batch's distinct keys, with whether several of its documents have one."""
+def _sketched(row: dict, n: int, similarity: float) -> tuple[list[tuple[int, int, np.ndarray, int]], np.ndarray]:
+    """Id, bytes, keys and needed keys of each first document in a chunk, once per band, and the chunk's distinct keys."""
+    ids, texts = ex.opened(row)
+    first = set(row["firsts"])
+    chosen = [(int(i), t) for i, t in zip(ids, texts, strict=True) if int(i) in first]
+    sets, bounds = shingle_sets([t for _, t in chosen], n)
+    found = [(i, len(t), keys, least) for (i, t), a, b in zip(chosen, bounds[:-1], bounds[1:], strict=True) for keys, least in segment_keys(sets[a:b], similarity)]
+    return found, np.concatenate([keys for _, _, keys, _ in found])
+
+
+def _ask(n: int, similarity: float, n_bits: int):
+    """Each chunk's distinct keys, with whether several of its documents have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            keys, times = np.unique(np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint64), return_counts=True)
+        for row in (r for rows in batches for r in rows.to_pylist()):
+            keys, times = np.unique(_sketched(row, n, similarity)[1], return_counts=True)
             edges = ex.cuts(keys, n_bits)
             spans = [(b, slice(edges[b], edges[b + 1])) for b in range(1 << n_bits) if edges[b + 1] > edges[b]]
-            yield ex.batch({"bucket": ([b for b, _ in spans], pa.int32()), "keys": ([ex.squeeze(keys[x]) for _, x in spans], pa.binary()), "again": ([ex.bits(times[x] > 1) for _, x in spans], pa.binary())})
+            yield ex.batch({
+                "bucket": ([b for b, _ in spans], pa.int32()), "chunk": ([row["chunk"]] * len(spans), pa.int64()),
+                "keys": ([ex.squeeze(keys[x]) for _, x in spans], pa.binary()), "again": ([ex.bits(times[x] > 1) for _, x in spans], pa.binary()),
+            })
     return run
 
 
 def _shared(group: pa.Table) -> pa.Table:
-    """The keys that several documents have."""
-    keys = [ex.spread_out(k, np.uint64) for k in group.column("keys").to_pylist()]
-    again = np.concatenate([ex.flags(a, len(k)) for a, k in zip(group.column("again").to_pylist(), keys, strict=True)])
-    keys = np.concatenate(keys)
+    """Flag the keys that several documents have."""
+    rows = group.to_pylist()
+    keys = [ex.spread_out(r["keys"], np.uint64) for r in rows]
+    again = np.concatenate([ex.flags(r["again"], len(k)) for r, k in zip(rows, keys, strict=True)])
+    sizes, keys = [len(k) for k in keys], np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
     start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-    several = (np.diff(np.append(start, len(keys))) > 1) | np.logical_or.reduceat(again[order], start)
-    return pa.table({"key": pa.array(keys[order][start][several].view(np.int64), pa.int64())})
+    times = np.diff(np.append(start, len(keys)))
+    several = np.zeros(len(keys), bool)
+    several[order] = np.repeat((times > 1) | np.logical_or.reduceat(again[order], start), times)
+    return ex.reply(rows, sizes, several)
+
+
+def _members(n: int, similarity: float, n_bits: int):
+    """The shared keys of each document that has enough of them for a partner."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for rows in batches for r in rows.to_pylist()):
+            found, keys = _sketched(row, n, similarity)
+            distinct, of = np.unique(keys, return_inverse=True)
+            met = ex.told(row, "shared", ex.cuts(distinct, n_bits))[of]
+            ends = np.cumsum([len(own) for _, _, own, _ in found])
+            times = np.add.reduceat(met, ends - [len(own) for _, _, own, _ in found], dtype=np.int64)
+            met &= np.repeat(times >= [least for *_, least in found], np.diff(ends, prepend=0))
+            owner = np.repeat(np.arange(len(found)), np.diff(ends, prepend=0))[met]
+            ids, sizes = np.array([i for i, *_ in found], np.int64), np.array([size for _, size, *_ in found], np.int64)
+            yield ex.batch({"key": (keys[met].view(np.int64), pa.int64()), "doc_id": (ids[owner], pa.int64()), "n_bytes": (sizes[owner], pa.int64())})
+    return run
 
 
 def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -200,24 +251,19 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
     than a shingle counts as one shingle; a null or empty text has none and stays alone.
     """
     similarity = percent / 100
+    chunked = ex.chunks(docs)
+    n_bits = ex.bucket_bits(chunked)
     source = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    schema = "doc_id long, n_shingles long, one long, two long, keys binary, n_bytes long"
-    sketches = ex.saved(source.mapInArrow(_sketch(shingle, similarity), schema))
+    sketches = ex.saved(chunked.mapInArrow(_describe(shingle), "chunk long, doc_id long, n_shingles long, one long, two long, n_bytes long"))
     # Documents with equal sets are one class; its smallest id stands for it.
     alike = ["n_shingles", "one", "two"]
-    named = ex.saved(sketches.where("n_shingles > 0").groupBy(*alike).agg(F.min(F.struct("doc_id", "keys", "n_bytes")).alias("first")).select(*alike, "first.*"))
-    n_bits = max(3, int(named.agg(F.sum(F.length("keys"))).first()[0] or 1).bit_length() - 23)
-    keys = named.select("doc_id", "keys").mapInArrow(_asked(n_bits), "bucket int, keys binary, again binary").groupBy("bucket").applyInArrow(_shared, "key long")
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            own = [np.frombuffer(k, np.int64) for k in rows.column(1).to_pylist()]
-            of = np.repeat(np.arange(len(own)), [len(k) for k in own])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(own)), rows.column(0).take(pa.array(of)), rows.column(2).take(pa.array(of))], ["key", "doc_id", "n_bytes"])
-
-    members = named.select("doc_id", "keys", "n_bytes").mapInArrow(spread, "key long, doc_id long, n_bytes long")
-    tasks = _comparisons(members.join(keys, "key"))
+    named = ex.saved(sketches.where("n_shingles > 0").groupBy(*alike).agg(F.min(F.struct("doc_id", "chunk")).alias("first")).select(*alike, "first.*"))
+    own = chunked.join(named.groupBy("chunk").agg(F.collect_list("doc_id").alias("firsts")), "chunk")
+    asked = own.mapInArrow(_ask(shingle, similarity, n_bits), "bucket int, chunk long, keys binary, again binary")
+    shared = ex.answered(asked.groupBy("bucket").applyInArrow(_shared, "bucket int, chunk long, found binary"), "shared")
+    members = ex.saved(own.join(shared, "chunk").mapInArrow(_members(shingle, similarity, n_bits), "key long, doc_id long, n_bytes long"))
+    tasks = _comparisons(members)
     verified = tasks.join(source, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_verify(shingle, percent), "a long, b long")
     joined = named.join(components(verified).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = joined.select(*alike, F.coalesce("component", "doc_id").alias("component"))
-    return sketches.drop("keys", "n_bytes").join(classes, alike, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return sketches.join(classes, alike, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
