@@ -10,8 +10,9 @@ band of sizes; a document near a band's upper end also makes the next band's.
 Thin segments, of at most one shingle, are met by chance. There are as many spare segments as thin ones are expected,
 and a document with no more thin segments than that leaves them out: what it shares with a partner can't be those alone.
 
-Documents that share a segment are compared exactly, set against set, in groups. Groups with the same members
-count once; large ones are dealt over tasks as pairs of blocks.
+Documents joined by equal segments form a family, and are compared exactly, set against set. In a large family, which a
+passage in many documents can make, documents meet by their rarest shingles only. Each is first compared with one block of
+its largest group and a document that all blocks get, which joins most copies; after that only what is still apart is compared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from math import exp, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nimbus.llm import exchange as ex
@@ -35,6 +36,8 @@ _U = np.uint64
 BLOCK_DOCS, BLOCK_BYTES = 512, 4 << 20
 #: A family of copies of at most so many blocks is compared as a whole.
 FAMILY_BLOCKS = 8
+#: Shingles of more documents than this come last in the order by which the documents of a large family meet.
+MANY = 64
 
 
 def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,13 +121,18 @@ def _describe(n: int):
     return run
 
 
-def _sketched(row: dict, n: int, similarity: float) -> tuple[list[tuple[int, int, np.ndarray, int]], np.ndarray]:
-    """Id, bytes, keys and needed keys of each first document in a chunk, once per band, and the chunk's distinct keys."""
+def _firsts(row: dict, n: int) -> list[tuple[int, int, np.ndarray]]:
+    """Id, bytes and shingles of the documents that a chunk's row names in firsts."""
     ids, texts = ex.opened(row)
     first = set(row["firsts"])
     chosen = [(int(i), t) for i, t in zip(ids, texts, strict=True) if int(i) in first]
     sets, bounds = shingle_sets([t for _, t in chosen], n)
-    found = [(i, len(t), keys, least) for (i, t), a, b in zip(chosen, bounds[:-1], bounds[1:], strict=True) for keys, least in segment_keys(sets[a:b], similarity)]
+    return [(i, len(t), sets[a:b]) for (i, t), a, b in zip(chosen, bounds[:-1], bounds[1:], strict=True)]
+
+
+def _sketched(row: dict, n: int, similarity: float) -> tuple[list[tuple[int, int, np.ndarray, int]], np.ndarray]:
+    """Id, bytes, keys and needed keys of each first document in a chunk, once per band, and the chunk's distinct keys."""
+    found = [(i, size, keys, least) for i, size, own in _firsts(row, n) for keys, least in segment_keys(own, similarity)]
     return found, np.concatenate([keys for _, _, keys, _ in found])
 
 
@@ -174,6 +182,56 @@ def _members(n: int, similarity: float, n_bits: int):
     return run
 
 
+def _count(n: int, n_bits: int):
+    """Each chunk's distinct shingles, with the number of its documents that have one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for rows in batches for r in rows.to_pylist()):
+            keys, times = np.unique(np.concatenate([own for *_, own in _firsts(row, n)]), return_counts=True)
+            edges = ex.cuts(keys, n_bits)
+            spans = [(b, slice(edges[b], edges[b + 1])) for b in range(1 << n_bits) if edges[b + 1] > edges[b]]
+            yield ex.batch({
+                "bucket": ([b for b, _ in spans], pa.int32()), "chunk": ([row["chunk"]] * len(spans), pa.int64()),
+                "keys": ([ex.squeeze(keys[x]) for _, x in spans], pa.binary()), "times": ([ex.squeeze(times[x].astype(np.uint32)) for _, x in spans], pa.binary()),
+            })
+    return run
+
+
+def _spread(group: pa.Table) -> pa.Table:
+    """Two flags for each shingle: whether several documents have it, and whether many do."""
+    rows = group.to_pylist()
+    keys = [ex.spread_out(r["keys"], np.uint64) for r in rows]
+    times = np.concatenate([ex.spread_out(r["times"], np.uint32) for r in rows]).astype(np.int64)
+    sizes = [2 * len(k) for k in keys]
+    _, of = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(of, weights=times)[of]
+    return ex.reply(rows, sizes, np.stack([total > 1, total > MANY], axis=1).ravel())
+
+
+def _rarest(n: int, percent: int, n_bits: int):
+    """The shingles by which a document meets every partner.
+
+    All documents put their shingles in one order, those that many have last. Two that link share so many that the first
+    one they share is among the first few of both.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for rows in batches for r in rows.to_pylist()):
+            found = _firsts(row, n)
+            distinct, of = np.unique(np.concatenate([own for *_, own in found]), return_inverse=True)
+            several, many = ex.told(row, "spread", 2 * ex.cuts(distinct, n_bits)).reshape(-1, 2)[of].T
+            keys, ids, sizes, at = [], [], [], 0
+            for i, size, own in found:
+                x = slice(at, at := at + len(own))
+                order = np.lexsort((own, many[x]))[: len(own) + 1 + (-percent * len(own)) // 100]
+                kept = own[order[several[x][order]]]
+                keys.append(kept)
+                ids.append(np.full(len(kept), i))
+                sizes.append(np.full(len(kept), size))
+            yield ex.batch({"key": (np.concatenate(keys).view(np.int64), pa.int64()), "doc_id": (np.concatenate(ids), pa.int64()), "n_bytes": (np.concatenate(sizes), pa.int64())})
+    return run
+
+
 def linked(sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that join the same sets as all pairs with 100 * intersection >= percent * union do."""
     n, sizes = len(bounds) - 1, np.diff(bounds)
@@ -210,34 +268,56 @@ def _verify(n: int, percent: int):
     return run
 
 
-def _dealt(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """(key, i, j, doc_id): each group of documents dealt into blocks, every two blocks of a group meeting once."""
-    dealt = members.join(sizes.select("key", "blocks"), "key").withColumn("own", F.pmod(F.xxhash64("doc_id", F.lit(7)), "blocks"))
+def _weight(n: Column, size: Column) -> Column:
+    """Blocks that n documents of so many bytes fill."""
+    return F.ceil(F.greatest(n / BLOCK_DOCS, size / BLOCK_BYTES))
+
+
+def _dealt_to(blocks: Column, seed: int = 7) -> Column:
+    """The block that a document belongs to."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks)
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """Documents joined by equal keys: doc_id, n_bytes, the family and the blocks that it fills."""
+    first = shared.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    family = components(shared.join(first, "key").select("doc_id", "first")).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    related = ex.saved(shared.select("doc_id", "n_bytes").distinct().join(family, "doc_id"))
+    sizes = related.groupBy("family").agg(_weight(F.count("*"), F.sum("n_bytes")).alias("blocks"))
+    return ex.saved(related.join(sizes, "family"))
+
+
+def _whole(related: DataFrame) -> DataFrame:
+    """Comparisons of whole families, every two blocks meeting once, as (key, i, j, doc_id)."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return dealt.withColumn("other", other).select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+    dealt = related.withColumn("own", _dealt_to(F.col("blocks"))).withColumn("other", other)
+    return dealt.select(F.col("family").alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+
 
+def _by_pivot(groups: DataFrame) -> DataFrame:
+    """One comparison for each document: with a block of the largest group that it is in, and that group's first document."""
+    sizes = groups.groupBy("key").agg(F.count("*").alias("n"), _weight(F.count("*"), F.sum("n_bytes")).alias("blocks"), F.min("doc_id").alias("pivot"))
+    home = groups.join(sizes.where("n > 1"), "key").groupBy("doc_id").agg(F.max(F.struct("n", "key", "blocks", "pivot")).alias("home"))
+    own = home.select("home.key", _dealt_to(F.col("home.blocks")).alias("i"), F.lit(-1).cast("long").alias("j"), F.explode(F.array("doc_id", "home.pivot")).alias("doc_id"))
+    return own.distinct()
 
-def _comparisons(shared: DataFrame) -> DataFrame:
-    """The comparisons to make among documents with equal keys, as (key, i, j, doc_id).
 
-    Close copies share most of their keys, so the groups of a family overlap. A document is sent once per
-    block of its whole family where that is cheap, and else to the groups of its own keys; either way every two
-    documents with an equal key meet. Of the groups of a large family, one is left out when another is
-    the largest for each of its members, and so holds them all.
+def _apart(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """The comparisons still to make in groups whose documents aren't all joined yet.
+
+    Those outside a group's largest part meet all others in the group. Groups with the same members count once.
     """
-    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("size") / BLOCK_BYTES))
-    size = [F.count("*").alias("n"), F.sum("n_bytes").alias("size")]
-    groups = shared.groupBy("key").agg(*size, F.min("doc_id").alias("first")).where("n > 1")
-    grouped = ex.saved(shared.join(groups, "key"))
-    family = components(grouped.select("doc_id", "first")).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    related = ex.saved(grouped.select("doc_id", "n_bytes").distinct().join(family, "doc_id"))
-    families = ex.saved(related.groupBy(F.col("family").alias("key")).agg(*size).withColumn("blocks", n_blocks))
-    whole = _dealt(related.select(F.col("family").alias("key"), "doc_id"), families.where(F.col("blocks") <= FAMILY_BLOCKS))
-    large = related.join(families.where(F.col("blocks") > FAMILY_BLOCKS).select(F.col("key").alias("family")), "family", "left_semi")
-    rest = grouped.join(large.select("doc_id"), "doc_id", "left_semi")
-    largest = rest.groupBy("doc_id").agg(F.max(F.struct("n", "key")).alias("top"))
-    kept = rest.join(largest, "doc_id").groupBy("key", "n", "size").agg(F.min("top.key").alias("low"), F.max("top.key").alias("high")).where("low < high or low = key")
-    return whole.unionByName(_dealt(rest.select("key", "doc_id"), kept.withColumn("blocks", n_blocks)))
+    placed = ex.saved(groups.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")))
+    same = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"same{seed}") for seed in (1, 2)]
+    by_part = placed.groupBy("key", "part").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size"), *same)
+    totals = [F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "part", "size")).alias("main"), F.count("*").alias("parts")]
+    mixed = by_part.groupBy("key").agg(*totals, *[F.bit_xor(f"same{seed}").alias(f"same{seed}") for seed in (1, 2)]).where("parts > 1")
+    once = mixed.groupBy("n", "same1", "same2").agg(F.min(F.struct("key", "size", "main")).alias("g")).select("g.key", "n", "g.size", "g.main")
+    sized = once.select("key", F.col("main.part").alias("main"), _weight(F.col("n"), F.col("size")).alias("blocks"), _weight(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("strays"))
+    dealt = placed.join(sized, "key").withColumn("own", _dealt_to(F.col("blocks"))).withColumn("stray", _dealt_to(F.col("strays"), 8))
+    met = F.expr("transform(sequence(0L, strays - 1), i -> struct(i as i, own as j))")
+    meets = F.expr("transform(sequence(0L, blocks - 1), j -> struct(stray as i, j as j))")
+    return dealt.withColumn("task", F.explode(F.when(F.col("part") == F.col("main"), met).otherwise(F.array_union(met, meets)))).select("key", "task.i", "task.j", "doc_id")
 
 
 def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
@@ -262,8 +342,21 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
     asked = own.mapInArrow(_ask(shingle, similarity, n_bits), "bucket int, chunk long, keys binary, again binary")
     shared = ex.answered(asked.groupBy("bucket").applyInArrow(_shared, "bucket int, chunk long, found binary"), "shared")
     members = ex.saved(own.join(shared, "chunk").mapInArrow(_members(shingle, similarity, n_bits), "key long, doc_id long, n_bytes long"))
-    tasks = _comparisons(members)
-    verified = tasks.join(source, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_verify(shingle, percent), "a long, b long")
-    joined = named.join(components(verified).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+
+    def compared(tasks: DataFrame) -> DataFrame:
+        placed = tasks.join(source, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+        return ex.saved(placed.mapInArrow(_verify(shingle, percent), "a long, b long"))
+
+    related = _families(members)
+    links = compared(_whole(related.where(F.col("blocks") <= FAMILY_BLOCKS)))
+    large = related.where(F.col("blocks") > FAMILY_BLOCKS)
+    if not large.isEmpty():
+        own = ex.saved(chunked.join(named.join(large, "doc_id", "left_semi").groupBy("chunk").agg(F.collect_list("doc_id").alias("firsts")), "chunk"))
+        counted = own.mapInArrow(_count(shingle, n_bits), "bucket int, chunk long, keys binary, times binary")
+        spread = ex.answered(counted.groupBy("bucket").applyInArrow(_spread, "bucket int, chunk long, found binary"), "spread")
+        rarest = ex.saved(own.join(spread, "chunk").mapInArrow(_rarest(shingle, percent, n_bits), "key long, doc_id long, n_bytes long"))
+        near = compared(_by_pivot(rarest))
+        links = links.unionByName(near).unionByName(compared(_apart(rarest, components(near))))
+    joined = named.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
     classes = joined.select(*alike, F.coalesce("component", "doc_id").alias("component"))
     return sketches.join(classes, alike, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nimbus.llm import similar
 from nimbus.llm.components import components
 from nimbus.llm.decontaminate import find_leaks, without_leaks
 from nimbus.llm.licenses import evaluate, scan_licenses
@@ -26,10 +27,14 @@ def shingles(text, n):
     return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
-@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
-def test_similar_documents_match_all_pairs(spark, n, percent):
+@pytest.mark.parametrize(("n", "percent", "blocks", "block"), [(3, 90, 8, 512), (5, 80, 8, 512), (3, 90, 0, 5), (5, 80, 0, 5)])
+def test_similar_documents_match_all_pairs(spark, monkeypatch, n, percent, blocks, block):
+    """With no blocks allowed to a family, all are compared the way that large ones are."""
     import random
 
+    monkeypatch.setattr(similar, "FAMILY_BLOCKS", blocks)
+    monkeypatch.setattr(similar, "BLOCK_DOCS", block)
+
     rng = random.Random(1)
     rows = texts()
     base = prose(rng, 120)
@@ -39,6 +44,9 @@ def test_similar_documents_match_all_pairs(spark, n, percent):
         for _ in range(i % 7):
             copy[rng.randrange(120)] = "x"
         rows[100 + i] = " ".join(copy)
+    for i in range(90):
+        # Most of the text is a passage that all of them have; some are near enough by that alone.
+        rows[200 + i] = " ".join(base[:90] + prose(rng, 3 + i % 20))
     sets = {i: shingles(t, n) for i, t in rows.items()}
     top = {i: i for i in rows}
     for a in sorted(rows):
