@@ -9,6 +9,8 @@ band of sizes; a document near a band's upper end also makes the next band's.
 
 Thin segments, of at most one shingle, are met by chance. There are as many spare segments as thin ones are expected,
 and a document with no more thin segments than that leaves them out: what it shares with a partner can't be those alone.
+One with more keeps them. It shares more than the spare number with a partner that keeps them too, and at least one
+segment that isn't thin with a partner that leaves them out.
 
 Documents joined by equal segments form a family, and are compared exactly, set against set. In a large family, which a
 passage in many documents can make, documents meet by their rarest shingles only. Each is first compared with one block of
@@ -81,10 +83,11 @@ def _layout(low: int, high: int, similarity: float) -> tuple[int, int]:
     return differ + 1 + spare, spare
 
 
-def segment_keys(shingles: np.ndarray, similarity: float) -> list[tuple[np.ndarray, int]]:
+def segment_keys(shingles: np.ndarray, similarity: float) -> list[tuple[np.ndarray, np.ndarray, int]]:
     """The sketch segments of one set as join keys, for its own band and, if a partner may lie there, the next.
 
-    With each band's keys comes how many of them a partner has at least.
+    With each band's keys come flags of those that may be all that a partner shares, and how many a partner has at least
+    if it shares none of these.
     """
     size = len(shingles)
     number, low, high = _band(size)
@@ -99,8 +102,8 @@ def segment_keys(shingles: np.ndarray, similarity: float) -> list[tuple[np.ndarr
         ends = np.cumsum(counts)
         keys = mix(sums[ends] ^ sums[ends - counts] ^ mix(np.arange(segments, dtype=np.uint64) + _U(band[0] << 32) + _U(1)))
         thin = counts <= 1
-        left_out = int(thin.sum()) if thin.sum() <= spare else 0
-        out.append((keys[~thin] if left_out else keys, 1 + spare - left_out))
+        n_thin = int(thin.sum())
+        out.append((keys, ~thin, 1 + spare) if n_thin > spare else (keys[~thin], np.zeros(segments - n_thin, bool), 1 + spare - n_thin))
     return out
 
 
@@ -130,10 +133,16 @@ def _firsts(row: dict, n: int) -> list[tuple[int, int, np.ndarray]]:
     return [(i, len(t), sets[a:b]) for (i, t), a, b in zip(chosen, bounds[:-1], bounds[1:], strict=True)]
 
 
-def _sketched(row: dict, n: int, similarity: float) -> tuple[list[tuple[int, int, np.ndarray, int]], np.ndarray]:
-    """Id, bytes, keys and needed keys of each first document in a chunk, once per band, and the chunk's distinct keys."""
-    found = [(i, size, keys, least) for i, size, own in _firsts(row, n) for keys, least in segment_keys(own, similarity)]
-    return found, np.concatenate([keys for _, _, keys, _ in found])
+def _sketched(row: dict, n: int, similarity: float) -> tuple[list[tuple[int, int, np.ndarray, np.ndarray, int]], np.ndarray]:
+    """Id, bytes and segment_keys of each first document in a chunk, once per band, and all keys in a row."""
+    found = [(i, size, *band) for i, size, own in _firsts(row, n) for band in segment_keys(own, similarity)]
+    return found, np.concatenate([keys for _, _, keys, _, _ in found])
+
+
+def enough(met: np.ndarray, alone: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which of the shared keys can lead to a partner, for sketches of the given sizes in a row."""
+    times = np.add.reduceat(met, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return met & (alone | np.repeat(times >= least, sizes))
 
 
 def _ask(n: int, similarity: float, n_bits: int):
@@ -173,10 +182,9 @@ def _members(n: int, similarity: float, n_bits: int):
             found, keys = _sketched(row, n, similarity)
             distinct, of = np.unique(keys, return_inverse=True)
             met = ex.told(row, "shared", ex.cuts(distinct, n_bits))[of]
-            ends = np.cumsum([len(own) for _, _, own, _ in found])
-            times = np.add.reduceat(met, ends - [len(own) for _, _, own, _ in found], dtype=np.int64)
-            met &= np.repeat(times >= [least for *_, least in found], np.diff(ends, prepend=0))
-            owner = np.repeat(np.arange(len(found)), np.diff(ends, prepend=0))[met]
+            lengths = np.array([len(own) for _, _, own, _, _ in found])
+            met = enough(met, np.concatenate([alone for *_, alone, _ in found]), lengths, np.array([least for *_, least in found]))
+            owner = np.repeat(np.arange(len(found)), lengths)[met]
             ids, sizes = np.array([i for i, *_ in found], np.int64), np.array([size for _, size, *_ in found], np.int64)
             yield ex.batch({"key": (keys[met].view(np.int64), pa.int64()), "doc_id": (ids[owner], pa.int64()), "n_bytes": (sizes[owner], pa.int64())})
     return run

@@ -59,6 +59,41 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, n, percent, block
     assert got == {i: (len(sets[i]), top[i]) for i in rows}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_lone_pairs_of_all_sizes_share_enough_keys(percent):
+    """Two sets that are just similar enough meet by their keys alone, on both sides of a band's edge too."""
+    rng = np.random.default_rng(4)
+    for size in [*range(1, 400), *range(400, 2000, 37)]:
+        for other in {size, size * 9 // 10, -(-size * percent // 100)}:
+            common = -(-percent * (size + other) // (100 + percent))
+            if not 0 < common <= other:
+                continue
+            for _ in range(3):
+                values = rng.integers(0, 1 << 64, size + other - common, np.uint64)
+                sketches = [similar.segment_keys(np.sort(x), percent / 100) for x in (values[:size], values[size - common :])]
+                known = [np.concatenate([band[0] for band in s]) for s in sketches]
+                left = []
+                for own, others in zip(sketches, known[::-1], strict=True):
+                    keys, alone, least = zip(*own, strict=True)
+                    all_keys = np.concatenate(keys)
+                    met = similar.enough(np.isin(all_keys, others), np.concatenate(alone), np.array([len(k) for k in keys]), np.array(least))
+                    left.append(all_keys[met])
+                assert len(np.intersect1d(*left)), (size, other)
+
+
+def test_lone_pairs_are_linked(spark):
+    import random
+
+    rng, rows = random.Random(6), {}
+    for i, size in enumerate(range(100, 260, 2)):
+        # One changed stretch in the middle: nearly as different as a link allows.
+        words = [f"{rng.getrandbits(40):x}" for _ in range(size)]
+        changed = [f"{rng.getrandbits(40):x}" for _ in range((size - 4) // 9 - 4)]
+        rows[2 * i], rows[2 * i + 1] = " ".join(words), " ".join(words[: size // 2] + changed + words[size // 2 + len(changed) :])
+    got = {r.doc_id: r.component_id for r in similar_components(documents(spark, rows), 5, 80).collect()}
+    assert got == {i: i - i % 2 for i in rows}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i + 1, i) for i in range(50)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (130, 129)]
     got = dict(components(spark.createDataFrame(links, "x long, y long")).collect())
