@@ -19,6 +19,10 @@ from nimbus.llm.words import mix, rolling, slices, split_words
 
 #: Texts up to so many bytes keep a compressed share between these limits; prose lies well inside.
 BANDS = [(256, 0.42, 0.98), (512, 0.36, 0.92), (1024, 0.32, 0.86), (4096, 0.28, 0.82), (16384, 0.25, 0.80), (float("inf"), 0.20, 0.80)]
+#: The upper limit of longer texts in ASCII: base64 never gets under 0.74, and prose in Latin letters stays under 0.6. Chinese
+#: prose can shrink as little as base64, so a text counts as ASCII only if at most a tenth of its bytes is anything else.
+ASCII_FROM, ASCII_HIGH, OTHER_BYTES = 1024, 0.70, 0.1
+_ASCII = bytes(range(128))
 CHUNK_BYTES = 2048
 #: A text is rejected when more than this share of its chunks lies outside the limits.
 BAD_CHUNKS = 0.25
@@ -35,6 +39,8 @@ def _repeated_lines(text: bytes) -> int:
 def _within(packer: zstandard.ZstdCompressor, text: bytes) -> tuple[float, bool]:
     ratio = len(packer.compress(text)) / len(text)
     low, high = next((low, high) for size, low, high in BANDS if len(text) <= size)
+    if len(text) > ASCII_FROM and ratio > ASCII_HIGH and len(text.translate(None, _ASCII)) <= OTHER_BYTES * len(text):
+        high = ASCII_HIGH
     return ratio, low <= ratio <= high
 
 

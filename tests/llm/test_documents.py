@@ -1,10 +1,12 @@
 """Operators that judge or link whole documents, against plain versions."""
 
+import base64
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from nimbus.llm import similar
@@ -12,11 +14,11 @@ from nimbus.llm.components import components
 from nimbus.llm.decontaminate import find_leaks, without_leaks
 from nimbus.llm.licenses import evaluate, scan_licenses
 from nimbus.llm.mixing import REPEATS, mix_sources
-from nimbus.llm.quality import good_documents, judge_quality
+from nimbus.llm.quality import compression_verdict, good_documents, judge_quality
 from nimbus.llm.reputation import filter_urls
 from nimbus.llm.similar import similar_components
 from nimbus.llm.toxicity import score_toxicity
-from tests.llm.texts import documents, prose, texts
+from tests.llm.texts import PROSE, documents, prose, texts
 
 WORD = r"[^\x20\x09-\x0D]+"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -118,6 +120,20 @@ def test_quality_counts(spark):
     assert {r.doc_id for r in good.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_encoded_data_goes_and_prose_stays(spark):
+    # The encoded data is random bytes, made up for the test.
+    noise = np.random.default_rng(8)
+    packer = zstandard.ZstdCompressor(3)
+    encoded = {n: base64.encodebytes(noise.bytes(n)) for n in (900, 1500, 3000, 7500, 75_000)}
+    assert not any(compression_verdict(packer, t)[2] for t in encoded.values())
+    for name, text in PROSE.items():
+        plain = " ".join(text.split()).encode()
+        assert len(plain) > 1024 and compression_verdict(packer, plain)[2], name
+    rows = {1: encoded[7500].decode(), 2: PROSE["english"], 3: PROSE["russian"]}
+    got = {r.doc_id: (r.base_failed, r.kept) for r in judge_quality(documents(spark, rows)).collect()}
+    assert got == {1: (False, False), 2: (False, True), 3: (False, True)}
+
+
 def test_benchmark_items_are_found(spark):
     import random
 
