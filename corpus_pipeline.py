@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbus.llm.decontaminate import without_leaks
@@ -14,21 +14,55 @@ from nimbus.session import job_folder
 from nimbus.sources.tables import read_table
 
 
+#: The column that tells rows apart within a stage.
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """docs with a number of its own for each row, in the order of doc_id: doc_id itself where that is unique.
+
+    Otherwise the rows are sorted, written and numbered from 0, so that every later read sees the same numbers.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("long"))
+    path = f"{job_folder(spark, 'corpus-rows')}/rows"
+    # The place in the input spreads the rows of one doc_id over tasks.
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), ROW)
+    placed.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    written = spark.read.parquet(path).withColumn("_part", F.shiftright(ROW, 33))
+    before = Window.partitionBy().orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = written.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return written.join(starts, "_part").withColumn(ROW, F.col("_start") + F.col(ROW) - F.shiftleft("_part", 33)).drop("_part", "_start")
+
+
+def _as_documents(numbered: DataFrame) -> DataFrame:
+    """The rows with their numbers as doc_id."""
+    return numbered.drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or noise."""
     return good_documents(docs)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies: five-word shingles, 80 percent in common."""
-    first = similar_components(docs, shingle=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each group of near copies: five-word shingles, 80 percent in common.
+
+    Rows with the same doc_id are documents of their own; of a repeated row one stays.
+    """
+    numbered = _numbered(spark, docs)
+    first = similar_components(_as_documents(numbered), shingle=5, percent=80).where("doc_id = component_id").select(F.col("doc_id").alias(ROW))
+    return numbered.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document holds; a document of which nothing stays goes."""
-    cut = remove_repeated_passages(docs, window=50, with_text=True).where("n_removed > 0").selectExpr("doc_id", "n_removed < n_words as stays", "kept_text")
-    joined = docs.join(cut, "doc_id", "left").where("coalesce(stays, true)")
+    """Cut passages of 50 words or more that an earlier document holds; a document of which nothing stays goes.
+
+    Rows with the same doc_id are documents of their own; of a repeated row the first stays.
+    """
+    numbered = _numbered(spark, docs)
+    cut = remove_repeated_passages(_as_documents(numbered), window=50, with_text=True).where("n_removed > 0")
+    joined = numbered.join(cut.select(F.col("doc_id").alias(ROW), F.expr("n_removed < n_words as stays"), "kept_text"), ROW, "left").where("coalesce(stays, true)")
     new = {"text": F.coalesce("kept_text", "text"), "n_chars": F.when(F.col("kept_text").isNotNull(), F.length("kept_text")).otherwise(F.col("n_chars"))}
     return joined.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(c) for c in docs.columns])
 
@@ -39,9 +73,10 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training order: one row per use of a document, with its position."""
-    mixed = mix_sources(docs).where("taken > 0").select("doc_id", "taken", F.explode("positions").alias("position"))
-    return docs.join(mixed, "doc_id").orderBy("position", "doc_id")
+    """The training order: one row per use of a document, with its position. Rows with the same doc_id are documents of their own."""
+    numbered = _numbered(spark, docs)
+    mixed = mix_sources(_as_documents(numbered)).where("taken > 0").select(F.col("doc_id").alias(ROW), "taken", F.explode("positions").alias("position"))
+    return numbered.join(mixed, ROW).orderBy("position", ROW).drop(ROW)
 
 
 STAGES = [
