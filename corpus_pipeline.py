@@ -19,11 +19,11 @@ ROW = "_row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """docs with a number of its own for each row, in the order of doc_id: doc_id itself where that is unique.
+    """docs with a number of its own for each row, in the order of doc_id, those without one last: doc_id itself where that is unique.
 
     Otherwise the rows are sorted, written and numbered from 0, so that every later read sees the same numbers.
     """
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
         return docs.withColumn(ROW, F.col("doc_id").cast("long"))
     path = f"{job_folder(spark, 'corpus-rows')}/rows"
     # The place in the input spreads the rows of one doc_id over tasks.
@@ -48,7 +48,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies: five-word shingles, 80 percent in common.
 
-    Rows with the same doc_id are documents of their own; of a repeated row one stays.
+    Rows with the same doc_id or none are documents of their own; of a repeated row one stays.
     """
     numbered = _numbered(spark, docs)
     first = similar_components(_as_documents(numbered), shingle=5, percent=80).where("doc_id = component_id").select(F.col("doc_id").alias(ROW))
@@ -58,7 +58,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; a document of which nothing stays goes.
 
-    Rows with the same doc_id are documents of their own; of a repeated row the first stays.
+    Rows with the same doc_id or none are documents of their own, those without one last; of a repeated row the first stays.
     """
     numbered = _numbered(spark, docs)
     cut = remove_repeated_passages(_as_documents(numbered), window=50, with_text=True).where("n_removed > 0")
@@ -73,7 +73,7 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training order: one row per use of a document, with its position. Rows with the same doc_id are documents of their own."""
+    """The training order: one row per use of a document, with its position. Rows with the same doc_id or none are documents of their own."""
     numbered = _numbered(spark, docs)
     mixed = mix_sources(_as_documents(numbered)).where("taken > 0").select(F.col("doc_id").alias(ROW), "taken", F.explode("positions").alias("position"))
     return numbered.join(mixed, ROW).orderBy("position", ROW).drop(ROW)

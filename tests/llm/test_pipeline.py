@@ -31,3 +31,18 @@ def test_one_of_a_repeated_row_stays(spark, parts):
     mixed = corpus.source_mix(spark, docs, "").collect()
     assert corpus.source_mix(spark, docs, "").collect() == mixed
     assert all(r.taken <= 2 * 80 for r in mixed) and len({r.position for r in mixed}) == len(mixed)
+
+
+def test_documents_without_an_id_stay(spark):
+    rng = random.Random(12)
+    a, b, c = (" ".join(prose(rng, 80)) for _ in range(3))
+    for pairs, want in (
+        ([(1, a), (None, b)], [(1, a), (None, b)]),
+        # The copy without an id comes last, so it goes.
+        ([(None, a), (1, a), (None, b), (None, c)], [(1, a), (None, b), (None, c)]),
+    ):
+        docs = _rows(spark, pairs, 2)
+        for stage in (corpus.near_copies, corpus.repeated_passages):
+            assert _pairs(stage(spark, docs, "")) == Counter(want), stage.__name__
+        mixed = corpus.source_mix(spark, docs, "")
+        assert set(_pairs(mixed)) == set(pairs) and mixed.columns == [*docs.columns, "taken", "position"]
