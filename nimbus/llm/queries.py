@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nimbus.llm.archives import mark_revisits, normalize_archives, read_records, write_archives
 from nimbus.llm.decontaminate import find_leaks
 from nimbus.llm.licenses import scan_licenses
 from nimbus.llm.mixing import mix_sources
 from nimbus.llm.passages import remove_repeated_passages
+from nimbus.llm.phrases import mine_phrases
 from nimbus.llm.quality import judge_quality
 from nimbus.llm.reputation import filter_urls
 from nimbus.llm.similar import similar_components
 from nimbus.llm.suffixes import remove_repeated_bytes
 from nimbus.llm.toxicity import score_toxicity
+from nimbus.session import job_folder
 from nimbus.sources.tables import read_table
 
 
@@ -69,3 +72,15 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document without strings of 100 bytes or more that occur earlier in the corpus."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word pairs and triples of each language that stand together far more often than apart."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What web archives of all pages hold, read back record by record. Equal payloads are stored once."""
+    folder = job_folder(spark, "archives")
+    whole = write_archives(mark_revisits(read_table(spark, data_dir, "pages")), f"{folder}/whole")
+    return read_records(normalize_archives(whole, f"{folder}/records")).drop("url", "payload")
