@@ -26,6 +26,7 @@ from math import exp, floor
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,11 +125,15 @@ def _describe(n: int):
     return run
 
 
-def _firsts(row: dict, n: int) -> list[tuple[int, int, np.ndarray]]:
-    """Id, bytes and shingles of the documents that a chunk's row names in firsts."""
+def _chosen(row: dict) -> list[tuple[int, bytes]]:
     ids, texts = ex.opened(row)
-    first = set(row["firsts"])
-    chosen = [(int(i), t) for i, t in zip(ids, texts, strict=True) if int(i) in first]
+    first = set(row["firsts"]) if "firsts" in row else None
+    return [(i, t) for i, t in zip(ids.tolist(), texts, strict=True) if first is None or i in first]
+
+
+def _firsts(row: dict, n: int) -> list[tuple[int, int, np.ndarray]]:
+    """Id, bytes and shingles of the documents that a chunk's row names in firsts; of all if it names none."""
+    chosen = _chosen(row)
     sets, bounds = shingle_sets([t for _, t in chosen], n)
     return [(i, len(t), sets[a:b]) for (i, t), a, b in zip(chosen, bounds[:-1], bounds[1:], strict=True)]
 
@@ -175,7 +180,7 @@ def _shared(group: pa.Table) -> pa.Table:
 
 
 def _members(n: int, similarity: float, n_bits: int):
-    """The shared keys of each document that has enough of them for a partner."""
+    """The shared keys of each document that has enough of them for a partner, and in a row without key its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for rows in batches for r in rows.to_pylist()):
@@ -186,10 +191,19 @@ def _members(n: int, similarity: float, n_bits: int):
             met = enough(met, np.concatenate([alone for *_, alone, _ in found]), lengths, np.array([least for *_, least in found]))
             owner = np.repeat(np.arange(len(found)), lengths)[met]
             ids, sizes = np.array([i for i, *_ in found], np.int64), np.array([size for _, size, *_ in found], np.int64)
-            yield ex.batch({"key": (keys[met].view(np.int64), pa.int64()), "doc_id": (ids[owner], pa.int64()), "n_bytes": (sizes[owner], pa.int64())})
+            yield ex.batch({"key": (keys[met].view(np.int64), pa.int64()), "doc_id": (ids[owner], pa.int64()), "n_bytes": (sizes[owner], pa.int64()), "text": ([None] * len(owner), pa.binary())})
+            related = set(ids[owner].tolist())
+            texts = [(i, len(t), zstandard.ZstdCompressor(3).compress(t)) for i, t in _chosen(row) if i in related]
+            yield ex.batch({"key": ([None] * len(texts), pa.int64()), **{name: ([t[k] for t in texts], kind) for k, (name, kind) in enumerate([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("text", pa.binary())])}})
     return run
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that _members packed."""
+    for row in (r for rows in batches for r in rows.to_pylist()):
+        yield ex.batch({"doc_id": ([row["doc_id"]], pa.int64()), "text": ([zstandard.ZstdDecompressor().decompress(row["text"]).decode()], pa.string())})
+
+
 def _count(n: int, n_bits: int):
     """Each chunk's distinct shingles, with the number of its documents that have one."""
 
@@ -271,7 +285,7 @@ def _verify(n: int, percent: int):
         rows = (row for b in batches for row in b.to_pylist())
         for _, members in itertools.groupby(rows, key=lambda r: (r["key"], r["i"], r["j"])):
             own = list(members)
-            links = linked(*shingle_sets([r["text"].encode() for r in own], n), percent) if len(own) > 1 else []
+            links = linked(*shingle_sets([zstandard.ZstdDecompressor().decompress(r["text"]) for r in own], n), percent) if len(own) > 1 else []
             yield ex.batch({"a": ([own[a]["doc_id"] for a, _ in links], pa.int64()), "b": ([own[b]["doc_id"] for _, b in links], pa.int64())})
     return run
 
@@ -341,7 +355,6 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
     similarity = percent / 100
     chunked = ex.chunks(docs)
     n_bits = ex.bucket_bits(chunked)
-    source = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
     sketches = ex.saved(chunked.mapInArrow(_describe(shingle), "chunk long, doc_id long, n_shingles long, one long, two long, n_bytes long"))
     # Documents with equal sets are one class; its smallest id stands for it.
     alike = ["n_shingles", "one", "two"]
@@ -349,17 +362,19 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
     own = chunked.join(named.groupBy("chunk").agg(F.collect_list("doc_id").alias("firsts")), "chunk")
     asked = own.mapInArrow(_ask(shingle, similarity, n_bits), "bucket int, chunk long, keys binary, again binary")
     shared = ex.answered(asked.groupBy("bucket").applyInArrow(_shared, "bucket int, chunk long, found binary"), "shared")
-    members = ex.saved(own.join(shared, "chunk").mapInArrow(_members(shingle, similarity, n_bits), "key long, doc_id long, n_bytes long"))
+    members = ex.saved(own.join(shared, "chunk").mapInArrow(_members(shingle, similarity, n_bits), "key long, doc_id long, n_bytes long, text binary"))
+    # Few documents have a partner; only their texts are read from here on.
+    texts = members.where("key is null").select("doc_id", "text")
 
     def compared(tasks: DataFrame) -> DataFrame:
-        placed = tasks.join(source, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+        placed = tasks.join(texts, "doc_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
         return ex.saved(placed.mapInArrow(_verify(shingle, percent), "a long, b long"))
 
-    related = _families(members)
+    related = _families(members.where("key is not null").drop("text"))
     links = compared(_whole(related.where(F.col("blocks") <= FAMILY_BLOCKS)))
     large = related.where(F.col("blocks") > FAMILY_BLOCKS)
     if not large.isEmpty():
-        own = ex.saved(chunked.join(named.join(large, "doc_id", "left_semi").groupBy("chunk").agg(F.collect_list("doc_id").alias("firsts")), "chunk"))
+        own = ex.chunks(texts.join(large, "doc_id", "left_semi").mapInArrow(_unpacked, "doc_id long, text string"))
         counted = own.mapInArrow(_count(shingle, n_bits), "bucket int, chunk long, keys binary, times binary")
         spread = ex.answered(counted.groupBy("bucket").applyInArrow(_spread, "bucket int, chunk long, found binary"), "spread")
         rarest = ex.saved(own.join(spread, "chunk").mapInArrow(_rarest(shingle, percent, n_bits), "key long, doc_id long, n_bytes long"))
