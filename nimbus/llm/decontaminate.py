@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.llm.exchange import batch
+from nimbus.llm.exchange import batch, saved
 from nimbus.llm.words import PUNCTUATION, Words, rolling, slices, split_words
 
 _U = np.uint64
 RADIUS, BLOCKS = 3, 4
-#: Items that one pass over the documents looks for; more are taken in several passes.
-ITEMS_AT_ONCE = 5000
+#: Items, and bytes of their texts, that one pass over the documents looks for; more are taken in several passes.
+ITEMS_AT_ONCE, BYTES_AT_ONCE = 5000, 16 << 20
 SHINGLE = 5
 
 
@@ -37,9 +37,20 @@ def _window(n_words: int) -> tuple[int, int]:
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """64-bit SimHash of the width words from each start: each bit is the majority of the words' hash bits."""
-    votes = np.zeros((len(hashes) + 1, 64), np.uint16)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64), axis=0, dtype=np.uint16, out=votes[1:])
-    return np.packbits(votes[starts + width] - votes[starts] > width // 2, axis=1).view(np.uint64).ravel()
+    # Bit k of a word's vote count for each hash bit lies in counts[k], so 64 counts go up at once.
+    counts = [np.zeros(len(starts), np.uint64) for _ in range(width.bit_length())]
+    for word in range(width):
+        carry = hashes[starts + word]
+        for k, count in enumerate(counts):
+            counts[k], carry = count ^ carry, count & carry
+    more, equal = np.zeros(len(starts), np.uint64), np.full(len(starts), ~_U(0))
+    for k in reversed(range(len(counts))):
+        if width // 2 >> k & 1:
+            equal &= counts[k]
+        else:
+            more |= equal & counts[k]
+            equal &= ~counts[k]
+    return more
 
 
 class FingerprintIndex:
@@ -109,12 +120,14 @@ class Benchmark:
         return best
 
 
-def _passes(benchmark: DataFrame, item: str) -> list[Benchmark]:
-    """The items in sets of bounded size, so that what a task holds doesn't grow with the benchmark."""
+def _passes(benchmark: DataFrame, item: str) -> Iterator[Benchmark]:
+    """The items in sets of bounded size, one after the other, so that neither tasks nor driver hold more as the benchmark grows."""
     known = benchmark.where(F.col("text").isNotNull())
-    n = -(-known.count() // ITEMS_AT_ONCE)
+    n_items, n_bytes = known.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    n = max(-(-n_items // ITEMS_AT_ONCE), -(-n_bytes // BYTES_AT_ONCE))
     part = F.pmod(F.xxhash64(item, "text"), F.lit(max(n, 1)))
-    return [Benchmark([(r[0], r[1]) for r in known.where(part == k).select(item, "text").orderBy(item, "text").collect()]) for k in range(n)]
+    for k in range(n):
+        yield Benchmark([(r[0], r[1]) for r in known.where(part == k).select(item, "text").orderBy(item, "text").collect()])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -139,12 +152,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
         return source.mapInArrow(run, schema)
 
-    found = [search(items) for items in _passes(benchmark, "item_id")]
+    found = [saved(search(items)) for items in _passes(benchmark, "item_id")]
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of docs, all columns included, that hold no benchmark item."""
+    """The rows of docs, all columns included, that hold no benchmark item. Null and empty texts hold none and stay."""
 
     def keep(items: Benchmark):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,6 +167,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8
                     yield rows.slice(start, end - start).filter(pa.array([d not in leaky for d in range(len(texts))], pa.bool_()))
         return run
 
-    for items in _passes(benchmark, "item_id"):
+    for number, items in enumerate(_passes(benchmark, "item_id")):
+        if number:
+            docs = saved(docs)
         docs = docs.mapInArrow(keep(items), docs.schema)
     return docs

@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from nimbus.llm import similar
+from nimbus.llm import decontaminate, similar
 from nimbus.llm.components import components
 from nimbus.llm.decontaminate import find_leaks, without_leaks
 from nimbus.llm.licenses import evaluate, scan_licenses
@@ -134,9 +134,13 @@ def test_encoded_data_goes_and_prose_stays(spark):
     assert got == {1: (False, False), 2: (False, True), 3: (False, True)}
 
 
-def test_benchmark_items_are_found(spark):
+@pytest.mark.parametrize("at_once", [5000, 3])
+def test_benchmark_items_are_found(spark, monkeypatch, at_once):
+    """With few items at once the documents are searched several times."""
     import random
 
+    monkeypatch.setattr(decontaminate, "ITEMS_AT_ONCE", at_once)
+
     rng = random.Random(9)
     items = {k: prose(rng, n) for k, n in enumerate([5, 9, 13, 16, 24, 40, 55, 120])}
     rows = {1: None, 2: ""}
