@@ -11,7 +11,7 @@ entry per chunk, not one per occurrence.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,8 @@ def batch(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))
 
 
-def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents in chunks of about two megabytes: chunk, ids (sorted), texts in that order, n_bytes.
+def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", note: Callable[[list[bytes]], bytes] | None = None) -> DataFrame:
+    """Documents in chunks of about two megabytes: chunk, ids (sorted), texts in that order, n_bytes and, if asked for, a note on the texts.
 
     The chunks are written to the checkpoint folder, so that a lost executor can't number them anew.
     """
@@ -75,11 +75,12 @@ def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
                 texts = [texts[i] for i in order]
                 sizes = np.array([len(t) for t in texts], np.int64)
                 packed = zstandard.ZstdCompressor(6).compress(b"".join(texts))
-                yield batch({"chunk": ([number], pa.int64()), "ids": ([squeeze(ids[order])], pa.binary()), "sizes": ([squeeze(sizes)], pa.binary()), "texts": ([packed], pa.binary()), "n_bytes": ([int(sizes.sum())], pa.int64())})
+                columns = {"chunk": ([number], pa.int64()), "ids": ([squeeze(ids[order])], pa.binary()), "sizes": ([squeeze(sizes)], pa.binary()), "texts": ([packed], pa.binary()), "n_bytes": ([int(sizes.sum())], pa.int64())}
+                yield batch(columns | ({"note": ([note(texts)], pa.binary())} if note else {}))
                 number += 1
 
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias(key), F.col(text).cast("string").alias(text))
-    return saved(known.mapInArrow(cut, "chunk long, ids binary, sizes binary, texts binary, n_bytes long"))
+    return saved(known.mapInArrow(cut, "chunk long, ids binary, sizes binary, texts binary, n_bytes long" + ", note binary" * bool(note)))
 
 
 def opened(row: dict) -> tuple[np.ndarray, list[bytes]]:

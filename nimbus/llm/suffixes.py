@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from nimbus.llm import exchange as ex
 from nimbus.llm.passages import WINDOWS_SENT, covered, later_windows, sent_windows
-from nimbus.llm.words import BYTE_CODES, mix, rolling
+from nimbus.llm.words import BYTE_CODES, mix, powers_to
 
 _U = np.uint64
 WINDOW, HEAD = 100, 32
@@ -41,40 +41,73 @@ def _least(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (n - size)], values[n - size :]) if n > size else values
 
 
+class _Hashes:
+    """Hashes of any strings in a text, from running sums over its bytes."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = powers_to(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[data] * up[: len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts] + np.asarray(length).astype(np.uint64))
+
+    def every(self, n: int) -> np.ndarray:
+        """Those of every n bytes in a row."""
+        return mix((self.sums[n:] - self.sums[:-n]) * self.down[: len(self.sums) - n])
+
+
+def marks(texts: list[bytes]) -> bytes:
+    """Where suffixes begin in texts joined by newlines.
+
+    Each suffix stands for a stretch of window starts that mark it. Packed are the stretch's first start, the others' number, the
+    way from the first start to the suffix, and the rank of the suffix among the distinct ones, which sort by head.
+    """
+    data = np.frombuffer(b"\n".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    whole = np.maximum(0, sizes - WINDOW + 1)
+    inside = np.repeat(np.tile([True, False], len(texts)), np.stack([whole, sizes + 1 - whole], axis=1).ravel())[: max(0, len(data) - WINDOW + 1)]
+    if not inside.any():
+        return b""
+    hashes = _Hashes(data)
+    place = np.arange(len(data) - HEAD + 1, dtype=np.uint64) & _U((1 << _PLACE) - 1)
+    mark = _least(hashes.every(HEAD) >> _U(_PLACE) << _U(_PLACE) | place, WINDOW - HEAD + 1)
+    change = np.concatenate([[True], (mark[1:] != mark[:-1]), [True]])
+    first = np.flatnonzero(inside & (change[:-1] | np.concatenate([[True], ~inside[:-1]])))
+    last = np.flatnonzero(inside & (change[1:] | np.concatenate([~inside[1:], [True]])))
+    way = (mark[first] - first.astype(np.uint64)) & _U((1 << _PLACE) - 1)
+    _, where, of = np.unique(hashes.of(first, last - first + WINDOW), return_index=True, return_inverse=True)
+    heads = np.lib.stride_tricks.sliding_window_view(data, HEAD)[(first + way.astype(np.int64))[where]]
+    rank = np.empty(len(where), np.uint32)
+    rank[np.argsort(heads.view(f"S{HEAD}").ravel(), kind="stable")] = np.arange(len(where))
+    return b"".join(len(x).to_bytes(4, "little") + x for x in map(ex.squeeze, (first.astype(np.uint32), (last - first).astype(np.uint8), way.astype(np.uint8), rank[of])))
+
+
 class _Suffixes:
-    """One chunk's marked suffixes. Each stands for a stretch of window starts, first to last, that mark it."""
+    """One chunk's marked suffixes, with the first and last window start that each stands for."""
 
     def __init__(self, row: dict):
         self.ids, texts = ex.opened(row)
         self.joined = b"\n".join(texts)
         self.offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
-        data = np.frombuffer(self.joined, np.uint8)
-        self.codes = BYTE_CODES[data]
-        starts = np.arange(max(0, len(data) - WINDOW + 1))
-        document = np.repeat(np.arange(len(texts)), np.diff(self.offsets))[: len(starts)]
-        inside = starts + WINDOW < self.offsets[1:][document]
-        if not inside.any():
-            self.first = self.last = self.whole = self.of = np.zeros(0, np.int64)
-            self.heads, self.known = np.zeros((0, HEAD), np.uint8), np.zeros(0, np.uint64)
-            return
-        place = np.arange(len(data) - HEAD + 1, dtype=np.uint64)
-        marked = (rolling(self.codes, HEAD) >> _U(_PLACE) << _U(_PLACE)) | (place & _U((1 << _PLACE) - 1))
-        mark = _least(marked, WINDOW - HEAD + 1)
-        new = inside & np.concatenate([[True], (mark[1:] != mark[:-1]) | ~inside[:-1]])
-        end = inside & np.concatenate([(mark[1:] != mark[:-1]) | ~inside[1:], [True]])
-        self.first, self.last = np.flatnonzero(new), np.flatnonzero(end)
-        head = self.first + ((mark[self.first] - self.first.astype(np.uint64)) & _U((1 << _PLACE) - 1)).astype(np.int64)
-        # All that the windows of a stretch cover, as three blocks of 64 bytes that overlap.
-        blocks, length = rolling(self.codes, 64), self.last - self.first + WINDOW
-        second = self.first + np.minimum(64, length - 64)
-        around = mix(blocks[self.first] + mix(blocks[second] + mix(blocks[self.last + WINDOW - 64] + length.astype(np.uint64))))
-        text = np.lib.stride_tricks.sliding_window_view(data, HEAD)[head]
-        # Distinct stretches, sorted by head.
-        self.known, where, self.of = np.unique(around, return_index=True, return_inverse=True)
-        order = np.argsort(np.ascontiguousarray(text[where]).view(f"S{HEAD}").ravel(), kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        self.of, self.whole, self.known, self.heads = rank[self.of], where[order], self.known[order], text[where[order]]
+        self.data = np.frombuffer(self.joined, np.uint8)
+        note, parts = row["note"], []
+        for kind in (np.uint32, np.uint8, np.uint8, np.uint32) if note else ():
+            n = int.from_bytes(note[:4], "little")
+            parts.append(ex.spread_out(note[4 : 4 + n], kind).astype(np.int64))
+            note = note[4 + n :]
+        self.first, more, way, self.of = parts or [np.zeros(0, np.int64)] * 4
+        self.last = self.first + more
+        self.whole = np.unique(self.of, return_index=True)[1]
+        self.heads = np.lib.stride_tricks.sliding_window_view(self.data, HEAD)[(self.first + way)[self.whole]] if parts else np.zeros((0, HEAD), np.uint8)
+
+    def around(self) -> np.ndarray:
+        """Hashes of all that the windows of each distinct suffix cover."""
+        first = self.first[self.whole]
+        return _Hashes(self.data).of(first, self.last[self.whole] - first + WINDOW) if len(first) else np.zeros(0, np.uint64)
+
+    def windows(self, starts: np.ndarray) -> np.ndarray:
+        return _Hashes(self.data).of(starts, WINDOW) if len(starts) else np.zeros(0, np.uint64)
 
     def document(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, side="right") - 1
@@ -169,14 +202,14 @@ def _send(limits: np.ndarray):
         pack = zstandard.ZstdCompressor(3).compress
         for row in (r for rows in batches for r in rows.to_pylist()):
             s = _Suffixes(row)
-            edges, ids = s.ranges(limits), s.ids[s.document(s.first[s.whole])]
+            known, edges, ids = s.around(), s.ranges(limits), s.ids[s.document(s.first[s.whole])]
             spans = [(b, slice(edges[b], edges[b + 1])) for b in range(len(edges) - 1) if edges[b + 1] > edges[b]]
             coded = [front_coded(s.heads[x]) for _, x in spans]
             ranks = [np.unique(ids[x], return_inverse=True) for _, x in spans]
             yield ex.batch({
                 "bucket": ([b for b, _ in spans], pa.int32()), "chunk": ([row["chunk"]] * len(spans), pa.int64()),
                 "shared": ([pack(c.tobytes()) for c, _ in coded], pa.binary()), "rest": ([pack(r) for _, r in coded], pa.binary()),
-                "around": ([s.known[x].tobytes() for _, x in spans], pa.binary()), "ids": ([ex.squeeze(k) for k, _ in ranks], pa.binary()),
+                "around": ([known[x].tobytes() for _, x in spans], pa.binary()), "ids": ([ex.squeeze(k) for k, _ in ranks], pa.binary()),
                 "ranks": ([ex.squeeze(r.astype(np.uint32)) for _, r in ranks], pa.binary()),
             })
     return run
@@ -240,7 +273,7 @@ def _compare(limits: np.ndarray, n_bits: int):
         for row in (r for rows in batches for r in rows.to_pylist()):
             s = _Suffixes(row)
             _, open_ = s.judged(ex.told(row, "merged", 2 * s.ranges(limits)))
-            hashes, first = np.unique(rolling(s.codes, WINDOW)[open_], return_index=True)
+            hashes, first = np.unique(s.windows(open_), return_index=True)
             yield sent_windows(row["chunk"], hashes, s.ids[s.document(open_[first])], n_bits)
     return run
 
@@ -250,7 +283,7 @@ def _cut(limits: np.ndarray, n_bits: int, with_text: bool):
         for row in (r for rows in batches for r in rows.to_pylist()):
             s = _Suffixes(row)
             repeats, open_ = s.judged(ex.told(row, "merged", 2 * s.ranges(limits)))
-            hashes, first, of = np.unique(rolling(s.codes, WINDOW)[open_], return_index=True, return_inverse=True)
+            hashes, first, of = np.unique(s.windows(open_), return_index=True, return_inverse=True)
             again = ex.told(row, "windows", ex.cuts(hashes, n_bits))[of] | (first[of] != np.arange(len(of)))
             gone = covered(len(s.joined), np.concatenate([repeats, open_[again]]), WINDOW)
             data, out = np.frombuffer(s.joined, np.uint8), []
@@ -274,7 +307,7 @@ def remove_repeated_bytes(docs: DataFrame, with_text: bool = False) -> DataFrame
     Returns doc_id, n_bytes, n_removed, n_spans (removed stretches), kept_sha256 (of the remaining bytes) and, on request, kept,
     those bytes. A null text is empty; rows with a null doc_id have no place in the order and are left out.
     """
-    chunked = ex.chunks(docs)
+    chunked = ex.chunks(docs, note=marks)
     n_bits = ex.bucket_bits(chunked)
     limits = _limits(chunked, 1 << n_bits)
     answers = ex.answered(chunked.mapInArrow(_send(limits), _RUNS).groupBy("bucket").applyInArrow(_merge, _ANSWERS), "merged")

@@ -38,7 +38,7 @@ FOLDED_CODES[65:91] = BYTE_CODES[97:123]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
-def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers["up"]) < n:
         for name, factor in (("up", int(_STEP)), ("down", pow(int(_STEP), -1, 1 << 64))):
             steps = np.full(n, factor, np.uint64)
@@ -94,7 +94,7 @@ def split_words(texts: list[bytes], codes: np.ndarray = BYTE_CODES, gaps: np.nda
     edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[data], [True]])))
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
-    up, down = _powers_to(len(data) + 1)
+    up, down = powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
