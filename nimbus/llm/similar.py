@@ -242,15 +242,12 @@ def _rarest(n: int, percent: int, n_bits: int):
             found = _firsts(row, n)
             distinct, of = np.unique(np.concatenate([own for *_, own in found]), return_inverse=True)
             several, many = ex.told(row, "spread", 2 * ex.cuts(distinct, n_bits)).reshape(-1, 2)[of].T
-            keys, ids, sizes, at = [], [], [], 0
-            for i, size, own in found:
+            keys, at = [], 0
+            for _, _, own in found:
                 x = slice(at, at := at + len(own))
                 order = np.lexsort((own, many[x]))[: len(own) + 1 + (-percent * len(own)) // 100]
-                kept = own[order[several[x][order]]]
-                keys.append(kept)
-                ids.append(np.full(len(kept), i))
-                sizes.append(np.full(len(kept), size))
-            yield ex.batch({"key": (np.concatenate(keys).view(np.int64), pa.int64()), "doc_id": (np.concatenate(ids), pa.int64()), "n_bytes": (np.concatenate(sizes), pa.int64())})
+                keys.append(own[order[several[x][order]]].view(np.int64))
+            yield ex.batch({"doc_id": ([i for i, *_ in found], pa.int64()), "n_bytes": ([size for _, size, _ in found], pa.int64()), "keys": (keys, pa.list_(pa.int64()))})
     return run
 
 
@@ -316,20 +313,22 @@ def _whole(related: DataFrame) -> DataFrame:
     return dealt.select(F.col("family").alias("key"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
 
 
-def _by_pivot(groups: DataFrame) -> DataFrame:
-    """One comparison for each document: with a block of the largest group that it is in, and that group's first document."""
+def _by_pivot(keyed: DataFrame) -> DataFrame:
+    """For documents with the keys of their groups, one comparison each: with a block of the largest group that it is in, and that group's first document."""
+    groups = keyed.select("doc_id", "n_bytes", F.explode("keys").alias("key"))
     sizes = groups.groupBy("key").agg(F.count("*").alias("n"), _weight(F.count("*"), F.sum("n_bytes")).alias("blocks"), F.min("doc_id").alias("pivot"))
     home = groups.join(sizes.where("n > 1"), "key").groupBy("doc_id").agg(F.max(F.struct("n", "key", "blocks", "pivot")).alias("home"))
     own = home.select("home.key", _dealt_to(F.col("home.blocks")).alias("i"), F.lit(-1).cast("long").alias("j"), F.explode(F.array("doc_id", "home.pivot")).alias("doc_id"))
     return own.distinct()
 
 
-def _apart(groups: DataFrame, parts: DataFrame) -> DataFrame:
+def _apart(keyed: DataFrame, parts: DataFrame) -> DataFrame:
     """The comparisons still to make in groups whose documents aren't all joined yet.
 
     Those outside a group's largest part meet all others in the group. Groups with the same members count once.
     """
-    placed = ex.saved(groups.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")))
+    parted = keyed.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = ex.saved(parted.select("doc_id", "n_bytes", F.coalesce("component", "doc_id").alias("part"), F.explode("keys").alias("key")))
     same = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"same{seed}") for seed in (1, 2)]
     by_part = placed.groupBy("key", "part").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("size"), *same)
     totals = [F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "part", "size")).alias("main"), F.count("*").alias("parts")]
@@ -377,7 +376,7 @@ def similar_components(docs: DataFrame, shingle: int = 3, percent: int = 90) ->
         own = ex.chunks(texts.join(large, "doc_id", "left_semi").mapInArrow(_unpacked, "doc_id long, text string"))
         counted = own.mapInArrow(_count(shingle, n_bits), "bucket int, chunk long, keys binary, times binary")
         spread = ex.answered(counted.groupBy("bucket").applyInArrow(_spread, "bucket int, chunk long, found binary"), "spread")
-        rarest = ex.saved(own.join(spread, "chunk").mapInArrow(_rarest(shingle, percent, n_bits), "key long, doc_id long, n_bytes long"))
+        rarest = ex.saved(own.join(spread, "chunk").mapInArrow(_rarest(shingle, percent, n_bits), "doc_id long, n_bytes long, keys array<long>"))
         near = compared(_by_pivot(rarest))
         links = links.unionByName(near).unionByName(compared(_apart(rarest, components(near))))
     joined = named.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
