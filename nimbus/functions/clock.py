@@ -38,13 +38,13 @@ def utc_wall_clock(c: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), _ntz_epoch())
 
 
-def local_wall_clock(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
-    """The wall clock of an instant in ``zone`` under IANA rules, without offset.
+def local_wall_clock(c: Column | str, zone: Column | str = DEFAULT_ZONE) -> Column:
+    """The wall clock of an instant in ``zone`` (a name, or a column of names) under IANA rules, without offset.
 
     Two instants of a repeated daylight-saving hour give the same wall clock;
     fractional seconds are kept.
     """
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(c))
+    return F.convert_timezone(F.lit("UTC"), zone if isinstance(zone, Column) else F.lit(zone), utc_wall_clock(c))
 
 
 def _truncate(c: Column, unit_micros: int) -> Column:

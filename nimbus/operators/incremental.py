@@ -172,7 +172,7 @@ def apply_batches(
     on the local observation time (the default, which drops late rows);
     ``mode="ingested"`` marks on the ingestion time, so late rows and
     corrections are kept. Readings (when given): rows of the new intermediate
-    layer later than the readings' own mark, replacing by grain key.
+    layer later than the readings' own mark (by ingestion time: the rows new there), replacing by grain key.
     """
     if mode not in ("observed", "ingested"):
         raise ValueError("mode must be 'observed' or 'ingested'")
@@ -189,10 +189,46 @@ def apply_batches(
     final = latest_per_key(per_batch, RAW_KEY, ["batch_id"]).drop("batch_id")
     new_raw = upsert(raw, final)
 
-    first_batch = per_batch.agg(F.min("batch_id").alias("b")).first()["b"]
-    if first_batch is None:
+    built = rows_added_per_batch(raw, per_batch, intermediate, mode, zone)
+    if built is None:
         return StepResult(raw=new_raw, raw_batch=final, intermediate=intermediate, readings=readings)
+    last = built.groupBy(F.col("chave_grao_clima").alias("_key")).agg(F.max("batch_id").alias("_last"))
+    built = built.join(
+        last,
+        built["chave_grao_clima"].eqNullSafe(last["_key"]) & (built["batch_id"] == last["_last"]),
+        "left_semi",
+    ).select(*[F.col(c) for c in intermediate.columns])
+    new_inter = replace_by_key(intermediate, built)
+
+    new_read = None
+    inserted_read = None
+    if readings is not None:
+        later = built
+        if mode == "observed":
+            r_mark, _ = mark_value(readings, "data_observacao", "timestamp_ntz")
+            later = new_inter.filter(F.col("data_observacao") > r_mark)
+        inserted_read = mart_readings(later)
+        new_read = replace_by_key(readings, inserted_read)
+    return StepResult(
+        raw=new_raw,
+        raw_batch=final,
+        intermediate=new_inter,
+        readings=new_read,
+        inserted_intermediate=built,
+        inserted_readings=inserted_read,
+    )
+
+
+def rows_added_per_batch(
+    raw: DataFrame, per_batch: DataFrame, intermediate: DataFrame, mode: str = "observed", zone: str = DEFAULT_ZONE
+) -> DataFrame | None:
+    """The rows that each batch's model run adds to the intermediate layer, with their ``batch_id``; None without batches.
 
+    ``per_batch`` holds the winners per key and batch (``batch_winners``). A row may be replaced by a later batch.
+    """
+    first_batch = per_batch.agg(F.min("batch_id").alias("b")).first()["b"]
+    if first_batch is None:
+        return None
     if mode == "observed":
         mark_col, mark_type = "data_observacao", "timestamp_ntz"
 
@@ -224,27 +260,4 @@ def apply_batches(
     selected = candidates.join(marks, "batch_id").filter(
         F.col("_t") > F.col("batch_mark")
     )
-    built = intermediate_observations(selected, zone, load_ts_column="load_ts", carry=("batch_id",))
-    last = built.groupBy(F.col("chave_grao_clima").alias("_key")).agg(F.max("batch_id").alias("_last"))
-    built = built.join(
-        last,
-        built["chave_grao_clima"].eqNullSafe(last["_key"]) & (built["batch_id"] == last["_last"]),
-        "left_semi",
-    ).select(*[F.col(c) for c in intermediate.columns])
-    new_inter = replace_by_key(intermediate, built)
-
-    new_read = None
-    inserted_read = None
-    if readings is not None:
-        r_mark, _ = mark_value(readings, "data_observacao", "timestamp_ntz")
-        later = new_inter.filter(F.col("data_observacao") > r_mark)
-        inserted_read = mart_readings(later)
-        new_read = replace_by_key(readings, inserted_read)
-    return StepResult(
-        raw=new_raw,
-        raw_batch=final,
-        intermediate=new_inter,
-        readings=new_read,
-        inserted_intermediate=built,
-        inserted_readings=inserted_read,
-    )
+    return intermediate_observations(selected, zone, load_ts_column="load_ts", carry=("batch_id",))

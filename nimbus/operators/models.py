@@ -37,7 +37,7 @@ def staging_observations(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
 
 def intermediate_from_staging(
-    staging: DataFrame, zone: str = DEFAULT_ZONE, load_ts=None, load_ts_column: str | None = None, carry: tuple[str, ...] = ()
+    staging: DataFrame, zone: Column | str = DEFAULT_ZONE, load_ts=None, load_ts_column: str | None = None, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Local wall-clock time, grain key, hour, day and load time per staged row.
 
@@ -67,7 +67,7 @@ def intermediate_from_staging(
 
 
 def intermediate_observations(
-    raw: DataFrame, zone: str = DEFAULT_ZONE, load_ts=None, load_ts_column: str | None = None, carry: tuple[str, ...] = ()
+    raw: DataFrame, zone: Column | str = DEFAULT_ZONE, load_ts=None, load_ts_column: str | None = None, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """The intermediate layer built from raw rows (through the staging names)."""
     extra = tuple(carry) + ((load_ts_column,) if load_ts_column and load_ts_column not in carry else ())

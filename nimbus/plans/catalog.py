@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.plans import fetching, history, layers, pipeline, streams, transform
+from nimbus.plans import fetching, history, layers, pipeline, streams, transform, upkeep, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,13 @@ JOBS: dict[str, Job] = {
     "stream_daily_city": streams.stream_daily_city,
     "stream_raw_upsert": streams.stream_raw_upsert,
     "stream_land_responses": streams.stream_land_responses,
+    "catalog_after_run": history.catalog_after_run,
+    # history of the layers, holes, retries and recovery
+    "raw_row_versions": versions.raw_row_versions,
+    "batch_replay_steps": versions.batch_replay_steps,
+    "intermediate_by_city_zone": upkeep.intermediate_by_city_zone,
+    "fetch_retry_outcomes": upkeep.fetch_retry_outcomes,
+    "missing_days": upkeep.missing_days,
+    "recover_failed_batches": upkeep.recover_failed_batches,
+    "stream_ingest_by_ingest": streams.stream_ingest_by_ingest,
 }

@@ -24,6 +24,7 @@ from nimbus.operators.models import intermediate_observations, mart_daily_city,
 from nimbus.operators.normalize import normalize_observations
 from nimbus.operators.upsert import latest_per_key, replace_by_key, upsert
 from nimbus.schemas import DEFAULT_ZONE, INTERMEDIATE_COLUMNS, RAW_KEY, RAW_NAMES, READINGS_COLUMNS
+from nimbus.sources.catalog import ensure_layers, publish_views
 from nimbus.sources.tables import Warehouse
 
 log = logging.getLogger("nimbus")
@@ -177,13 +178,23 @@ def run_cycle(
     zone: str = DEFAULT_ZONE,
     models: bool = True,
     raise_on_reject: bool = False,
+    catalog: bool = False,
 ) -> CycleReport:
     """One cycle for the landing rows of one batch over a warehouse whose raw layer exists.
 
     A batch with a NULL required value fails the cycle and changes no layer
     (raising ``BatchRejected`` when asked). The batch is landed first, so it
-    can be replayed.
+    can be replayed. With ``catalog`` the layers are published as tables and
+    views that every session finds by name.
     """
+    report = _run_cycle(wh, batch_rows, runs, zone, models, raise_on_reject)
+    if catalog:
+        ensure_layers(wh.spark, wh)
+        publish_views(wh.spark)
+    return report
+
+
+def _run_cycle(wh: Warehouse, batch_rows: DataFrame, runs: DataFrame, zone: str, models: bool, raise_on_reject: bool) -> CycleReport:
     batch_id = batch_rows.agg(F.max("batch_id")).first()[0]
     land_batch(wh, batch_rows)
     reason = check_batch(batch_rows)

@@ -22,6 +22,7 @@ from nimbus.operators.upsert import replace_by_key, upsert
 from nimbus.plans import inputs
 from nimbus.schemas import DEFAULT_ZONE, RAW_COLUMNS, RAW_KEY, RAW_NAMES, ddl
 from nimbus.session import pin_utc
+from nimbus.sources.catalog import published_objects
 from nimbus.sources.tables import Warehouse
 
 log = logging.getLogger("nimbus")
@@ -367,7 +368,7 @@ def default_batch(spark: SparkSession, data_dir: str) -> int:
     return inputs.observations(spark, data_dir).agg(F.max("batch_id")).first()[0]
 
 
-def _cycle(spark: SparkSession, data_dir: str, batch_id: int | None, models: bool, raise_on_reject: bool = False):
+def _cycle(spark: SparkSession, data_dir: str, batch_id: int | None, models: bool, raise_on_reject: bool = False, catalog: bool = False):
     from nimbus.plans.cycle import refresh_models, run_cycle
 
     batch_id = default_batch(spark, data_dir) if batch_id is None else batch_id
@@ -376,7 +377,7 @@ def _cycle(spark: SparkSession, data_dir: str, batch_id: int | None, models: boo
     if models:
         refresh_models(wh)
     obs = inputs.observations(spark, data_dir).filter(F.col("batch_id") == F.lit(batch_id))
-    report = run_cycle(wh, obs, inputs.runs(spark, data_dir), models=models, raise_on_reject=raise_on_reject)
+    report = run_cycle(wh, obs, inputs.runs(spark, data_dir), models=models, raise_on_reject=raise_on_reject, catalog=catalog)
     return wh, report
 
 
@@ -406,11 +407,17 @@ def incremental_readings(spark: SparkSession, data_dir: str, batch_id: int | Non
 
 def scheduled_batch_run(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
     """One scheduled cycle: land and validate a batch, upsert raw, refresh intermediate and readings."""
-    wh, report = _cycle(spark, data_dir, batch_id, models=True)
+    wh, report = _cycle(spark, data_dir, batch_id, models=True, catalog=True)
     log.info("cycle for batch %s: failed=%s raw rows=%d", report.batch_id, report.failed, report.raw_rows)
     return wh.read("readings")
 
 
+def catalog_after_run(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The warehouse's tables and views as another session finds them by name right after a scheduled cycle, with their row counts."""
+    _cycle(spark, data_dir, batch_id, models=True, catalog=True)
+    return published_objects(spark)
+
+
 def daily_mark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and local day: readings a full refresh holds, readings the incremental layer holds, and the gap.
 

@@ -414,6 +414,41 @@ PROFILE_COLUMNS_SQL = _with(NORMALIZED) + ",\ncounts AS (SELECT count(*) AS n, "
 )
 
 
+RAW_ROW_VERSIONS_SQL = (
+    _with(NORMALIZED, CONFORMED, STAMPED)
+    + f""", written AS (
+  SELECT r.*, NULL::BIGINT AS batch_id FROM raw_weather r
+  UNION ALL
+  SELECT {RAW_PAYLOAD}, ingested_at, 'openweather_api', batch_id FROM stamped
+  QUALIFY row_number() OVER (PARTITION BY city_id, datetime, batch_id ORDER BY landed_at DESC, landing_id DESC) = 1
+)
+SELECT * REPLACE (first_value(source_name) OVER k AS source_name), lead(batch_id) OVER k AS replaced_by
+FROM written WINDOW k AS (PARTITION BY city_id, datetime ORDER BY batch_id NULLS FIRST)"""
+)
+
+MISSING_DAYS_SQL = (
+    _with(*ALL_BATCHES, intermediate_of("raw_final"))
+    + """, present AS (SELECT DISTINCT id_cidade, data_referencia::DATE AS day FROM inter),
+spans AS (SELECT id_cidade, unnest(generate_series(min(day), (SELECT max(day) FROM present), INTERVAL 1 DAY))::DATE AS day FROM present GROUP BY 1),
+absent AS (
+  SELECT s.id_cidade, s.day, s.day - row_number() OVER (PARTITION BY s.id_cidade ORDER BY s.day)::INTEGER AS run
+  FROM spans s ANTI JOIN present p ON p.id_cidade = s.id_cidade AND p.day = s.day
+)
+SELECT id_cidade, min(day)::TIMESTAMP AS first_day, max(day)::TIMESTAMP AS last_day, count(*) AS days FROM absent GROUP BY id_cidade, run"""
+)
+
+FETCH_RETRY_OUTCOMES_SQL = """
+WITH attempts AS (SELECT * FROM fetch_attempts QUALIFY row_number() OVER (PARTITION BY attempt_id) = 1),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY city_id, request_id ORDER BY attempted_at DESC, attempt_id DESC) AS back,
+    min(attempted_at) OVER (PARTITION BY city_id, request_id) AS first, count(*) OVER (PARTITION BY city_id, request_id) AS n
+  FROM attempts
+)
+SELECT city_id, date_trunc('hour', first) AS hour, status AS final_status, count(*) AS requests, count(*) FILTER (n > 1) AS retried,
+  sum(n)::BIGINT AS attempts, (sum(n) - count(*))::BIGINT AS retries
+FROM ordered WHERE back = 1 GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL, for every constant above named ``<JOB>_SQL``."""
     return {name[: -len("_SQL")].lower(): sql for name, sql in globals().items() if name.endswith("_SQL") and isinstance(sql, str)}

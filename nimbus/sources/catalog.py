@@ -8,7 +8,9 @@ become views, so readers can query ``mart.mart_weather_readings`` by name.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
 
 from nimbus.schemas import DAILY_KEY, INTERMEDIATE_COLUMNS, RAW_COLUMNS, READINGS_COLUMNS, STAGING_NAMES, ddl
 from nimbus.sources.tables import Warehouse
@@ -22,10 +24,17 @@ TABLES = {
 
 
 def ensure_layers(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the namespaces and the layer tables if they do not exist yet; refresh their partitions."""
+    """Create the namespaces and the layer tables if they do not exist yet; refresh their partitions.
+
+    A table that names another warehouse's folder is pointed to this one. Tables are external, so no files are touched.
+    """
     for ns in NAMESPACES:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{ns}`")
     for name, (layer, columns, part) in TABLES.items():
+        if spark.catalog.tableExists(name):
+            described = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()
+            if urlparse(described["data_type"]).path != urlparse(wh.path(layer)).path:
+                spark.sql(f"DROP TABLE {name}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}, `{part}` date) "
             f"USING parquet PARTITIONED BY (`{part}`) LOCATION '{wh.path(layer)}'"
@@ -51,3 +60,11 @@ def publish_views(spark: SparkSession) -> None:
         FROM intermediate.int_weather_observations
         GROUP BY {keys}"""
     )
+
+
+def published_objects(spark: SparkSession) -> DataFrame:
+    """What a session that took no part in the load finds by name: each table and view with the rows it gives now."""
+    reader = spark.newSession()
+    names = [(*name.split("."), "table") for name in TABLES] + [("raw", "stg_weather_observations", "view"), ("mart", "mart_weather_daily_city", "view")]
+    rows = [(schema, name, kind, reader.table(f"{schema}.{name}").count()) for schema, name, kind in names]
+    return spark.createDataFrame(rows, "schema_name string, object_name string, kind string, row_count bigint")

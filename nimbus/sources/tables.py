@@ -13,6 +13,7 @@ a plan that reads it.
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,9 @@ LAYER_PARTITIONING = {
     "readings": ("dia_local", _local_day_partition),
     # One row per city and day: small enough for month folders at any scale.
     "daily": ("mes_local", _local_month_partition),
+    # Rows with the batches that wrote and replaced them.
+    "raw_versions": ("obs_month", _raw_partition),
+    "intermediate_versions": ("dia_local", _local_day_partition),
 }
 # Stored schemas of the keyed layers (the partition column comes last), so that
 # an empty layer reads back with its columns.
@@ -68,6 +72,8 @@ LAYER_SCHEMAS = {
     "raw_base": ddl(RAW_COLUMNS) + ", `obs_month` date",
     "intermediate": ddl(INTERMEDIATE_COLUMNS) + ", `dia_local` date",
     "readings": ddl(READINGS_COLUMNS) + ", `dia_local` date",
+    "raw_versions": ddl(RAW_COLUMNS) + ", `batch_id` bigint, `replaced_by` bigint, `obs_month` date",
+    "intermediate_versions": ddl(INTERMEDIATE_COLUMNS) + ", `batch_id` bigint, `replaced_by` bigint, `dia_local` date",
 }
 # Layer -> key columns rows are sorted by inside a partition.
 LAYER_ORDER = {
@@ -157,7 +163,9 @@ class Warehouse:
 
         ``df`` must hold every row those partitions should keep.
         """
-        df = df.checkpoint(eager=True)
+        self._replace(layer, df.checkpoint(eager=True))
+
+    def _replace(self, layer: str, df: DataFrame) -> None:
         out, part = self._with_partition(layer, df)
         if part is None:
             raise ValueError(f"layer {layer} is not partitioned")
@@ -176,10 +184,16 @@ class Warehouse:
         are collected and applied as a partition filter, which prunes the scan
         to those folders before any file is opened.
         """
-        stored = self.read(layer, with_partition=True)
-        part, expr = LAYER_PARTITIONING[layer]
-        values = [r[0] for r in rows.select(expr().alias(part)).distinct().collect()]
-        return stored.where(F.col(part).isin(values)).drop(part)
+        return self.within(layer, self.partitions_of(layer, rows))
+
+    def partitions_of(self, layer: str, rows: DataFrame) -> list[date]:
+        """The partitions of a layer that ``rows`` fall in."""
+        return [r[0] for r in rows.select(LAYER_PARTITIONING[layer][1]()).distinct().collect()]
+
+    def within(self, layer: str, partitions: list[date]) -> DataFrame:
+        """Stored rows of the given partitions."""
+        part = LAYER_PARTITIONING[layer][0]
+        return self.read(layer, with_partition=True).where(F.col(part).isin(partitions)).drop(part)
 
     def append(self, layer: str, df: DataFrame) -> None:
         out, part = self._with_partition(layer, df)
@@ -198,3 +212,42 @@ class Warehouse:
         """Publish ``df`` as a temporary view named ``name`` and return the view."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
+
+
+class SavedStep:
+    """What one step will store, saved whole before any layer changes, so that a stop at any point is harmless.
+
+    ``add`` saves the new content of a layer's partitions, ``close`` marks the step as complete and ``apply`` replaces the
+    partitions. A step that was stopped before it was complete has changed nothing and is computed anew; one that was
+    stopped later is only applied again.
+    """
+
+    def __init__(self, wh: Warehouse, name: str):
+        self.wh = wh
+        self.folder = f"_steps/{name}"
+        self.partitions: list[tuple[str, date]] = []
+
+    def complete(self) -> bool:
+        return self.wh.exists(f"{self.folder}/complete")
+
+    def add(self, layer: str, rows: DataFrame, partitions: list[date]) -> DataFrame:
+        """Save all rows that the given partitions of a layer will hold; returns them as saved."""
+        path = self.wh.path(f"{self.folder}/{layer}")
+        rows.write.mode("overwrite").parquet(path)
+        self.partitions += [(layer, p) for p in partitions]
+        return self.wh.spark.read.parquet(path)
+
+    def close(self) -> None:
+        listed = self.wh.spark.createDataFrame(self.partitions, "layer string, partition date")
+        listed.coalesce(1).write.mode("overwrite").parquet(self.wh.path(f"{self.folder}/complete"))
+
+    def apply(self) -> None:
+        wh, partitions = self.wh, {}
+        for layer, partition in wh.spark.read.parquet(wh.path(f"{self.folder}/complete")).collect():
+            partitions.setdefault(layer, []).append(partition)
+        for layer, own in partitions.items():
+            rows = wh.spark.read.parquet(wh.path(f"{self.folder}/{layer}"))
+            wh._replace(layer, rows)
+            # A partition that has lost all its rows is overwritten with none.
+            for partition in set(own) - set(wh.partitions_of(layer, rows)):
+                rows.limit(0).write.mode("overwrite").parquet(f"{wh.path(layer)}/{LAYER_PARTITIONING[layer][0]}={partition}")

@@ -10,7 +10,7 @@ from nimbus.session import build_session
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ["observations", "raw_weather", "runs", "responses", "cities", "events", "nation"]
+TABLES = ["observations", "raw_weather", "runs", "responses", "cities", "fetch_attempts", "events", "nation"]
 
 
 def data_dir(name: str) -> str:
