@@ -245,7 +245,8 @@ def read_records(normalized: DataFrame, with_payload: bool = False) -> DataFrame
                     yield batch({name: ([f[name] for f in found], kind) for name, kind in kinds.items()})
 
     runs = normalized.select("path", "index").mapInArrow(ranges, "path string, offset long, lengths array<long>")
-    spread = runs.repartition(F.xxhash64("path", "offset"))
+    # Runs are small rows that stand for much work, so their number of tasks is given.
+    spread = runs.repartition(runs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("path", "offset"))
     return spread.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
 
 

@@ -99,9 +99,14 @@ def scan_text(search: ahocorasick.Automaton, text: bytes) -> tuple:
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, grades = [], set(), set(), []
     tagged = False
+    at = number = 0
     for end, (phrase, name) in search.iter(line):
         if phrase in BASE:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            # Places come nearly in order, so only the words since the last one are counted.
+            begin = end - len(phrase) - 1
+            number += line.count(" ", at, begin) - line.count(" ", begin, at)
+            at = begin
+            places.append(number)
             base.add(name)
         if name == _TAG:
             tagged = True

@@ -42,7 +42,8 @@ URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is worth fetching, learnt from the quality labels of the documents that the paths name."""
     document = F.expr(r"try_cast(regexp_extract(url, '^[^?#]*?(\\d+)[^?#/0-9]*/?(?:[?#]|$)', 1) as bigint)")
-    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").alias("document"), F.col("quality").alias("good"))
+    # One label for each document, the lower if there are several.
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("document")).agg(F.min("quality").alias("good"))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", document.alias("document"))
     return filter_urls(pages.join(labels, "document", "left"), URL_RULES)
 

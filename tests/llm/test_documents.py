@@ -185,6 +185,12 @@ def test_license_expressions_and_notices(spark):
     assert got[3][1:] == (0, None, None, "", "apache-2,mit", 1.0) and got[4][1] == 0
 
 
+def test_license_places_in_a_long_text(spark):
+    text = "cc by nc, under the MIT license " * 60_000
+    row = scan_licenses(documents(spark, {1: text})).first()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (420_000, 120_000, 0, 419_996)
+
+
 def test_url_rules_and_reputation(spark):
     pages = [(i, f"http://good.example.com/{i}", 1) for i in range(60)] + [(100 + i, f"http://bad.example.net/{i}", 0) for i in range(60)]
     pages += [(200, None, None), (201, "no scheme", None), (202, "HTTP://A.Example.ORG/en/1?x", None), (203, "http://example.org", None), (204, "http://notexample.org/en/", 1)]
