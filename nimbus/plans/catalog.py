@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nimbus.plans import fetching, history, layers, pipeline, streams, transform, upkeep, versions
+from nimbus.plans import fetching, history, layers, pipeline, recovery, streams, transform, upkeep, versions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +83,7 @@ JOBS: dict[str, Job] = {
     "missing_days": upkeep.missing_days,
     "recover_failed_batches": upkeep.recover_failed_batches,
     "stream_ingest_by_ingest": streams.stream_ingest_by_ingest,
+    "database_upsert": recovery.database_upsert,
+    "fetch_log_to_warehouse": pipeline.fetch_log_to_warehouse,
+    "repair_stale_days": recovery.repair_stale_days,
 }

@@ -1,4 +1,4 @@
-"""One batch end to end: fetched responses in, refreshed warehouse layers out.
+"""Fetched responses in, refreshed warehouse layers out: one batch end to end, or the whole response log.
 
 Accepted payloads are landed first (JSON lines in the batch's folder, so the
 batch can be replayed), read back from the landing folder, parsed with the
@@ -8,15 +8,19 @@ validation, raw upsert and the incremental model refresh.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nimbus.operators.responses import parse_payload_text, payload_objects
+from nimbus.operators.responses import parse_payload_text, parsed_payloads, payload_objects
 from nimbus.plans.cycle import CycleReport, run_cycle
 from nimbus.schemas import DEFAULT_ZONE, PAYLOAD_SCHEMA
 from nimbus.sources.payloads import land_payloads, read_landed
 from nimbus.sources.tables import Warehouse
 
+log = logging.getLogger("nimbus")
+
 # A body is shorter than 2^31 bytes and a payload object takes at least seven of
 # them, so a payload's number within its response fits in 29 bits.
 ELEMENT_BITS = 29
@@ -69,3 +73,34 @@ def fetch_batch_pipeline(spark, data_dir: str, batch_id: int | None = None) -> D
     refresh_models(wh)
     run_pipeline(wh, responses.where(F.col("batch_id") == F.lit(batch_id)), inputs.runs(spark, data_dir))
     return wh.read("readings")
+
+
+def load_responses(wh: Warehouse, responses: DataFrame, runs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Load any number of fetch batches into a warehouse that has a raw layer, then rebuild the models; returns the readings.
+
+    Rejected responses are kept in ``rejected_responses`` and failed batches in ``quarantine``, each with the reason. Within a
+    batch the last payload of the last response wins. Loading the same responses again gives the same rows.
+    """
+    from nimbus.plans.cycle import full_refresh
+    from nimbus.plans.history import replay_batches
+
+    rejected = parsed_payloads(responses).where("not accepted").select(*responses.columns, "reason")
+    log.info("%d responses rejected", wh.overwrite("rejected_responses", rejected, cut_lineage=False).count())
+    # The payload's number alone orders the arrivals of a batch.
+    rows = landed_observations(wh, responses).withColumn("landed_at", F.lit(None).cast("timestamp")).checkpoint(eager=True)
+    raw = wh.read("raw").checkpoint(eager=True)
+    replay_batches(wh.spark, rows, runs, raw, warehouse=wh)
+    log.info("%d batches failed", wh.count("quarantine"))
+    return full_refresh(wh, zone)
+
+
+def fetch_log_to_warehouse(spark, data_dir: str) -> DataFrame:
+    """The whole response log loaded over the stored raw history in one run; returns the readings layer."""
+    from nimbus.plans import inputs
+    from nimbus.schemas import RAW_NAMES
+    from nimbus.session import pin_utc
+    from nimbus.sources.tables import read_table
+
+    wh = Warehouse.create(pin_utc(spark), "fetch-log")
+    wh.overwrite("raw", inputs.raw_history(spark, data_dir).select(RAW_NAMES), cut_lineage=False)
+    return load_responses(wh, read_table(spark, data_dir, "responses"), inputs.runs(spark, data_dir))

@@ -41,9 +41,10 @@ def http_transport(url: str, timeout: float) -> tuple:
         return None, None, type(e).__name__
 
 
-def current_weather_url(base_url: str, city_id: int, units: str, api_key: str) -> str:
-    query = urllib.parse.urlencode({"id": int(city_id), "units": units, "appid": api_key})
-    return f"{base_url}?{query}"
+def current_weather_url(base_url: str, city_id: int, units: str, api_key: str, place: str | None = None) -> str:
+    """The request for a city's current weather: by its id, or by ``place`` ("name" or "name,country")."""
+    city = {"id": int(city_id)} if place is None else {"q": place}
+    return f"{base_url}?{urllib.parse.urlencode({**city, 'units': units, 'appid': api_key})}"
 
 
 def fetch_payloads(
@@ -55,18 +56,24 @@ def fetch_payloads(
     retries: int = 2,
     backoff_seconds: float = 1.0,
     in_flight: int = 8,
+    by_name: bool = False,
 ) -> DataFrame:
     """One row per request (``request_id``, ``city_id``, ``units``): status, body, error and attempts.
 
+    ``by_name`` asks for ``city_name`` and, where it is known, ``country`` instead of the id. A request without a name is
+    not sent and gets an error.
+
     A transport error, 429 or 5xx is retried up to ``retries`` times with
     linear backoff; the last outcome is kept. Nothing raises. Requests are
     spread over all cores, and each task keeps ``in_flight`` of them open.
     """
 
     def one(request: tuple) -> tuple:
-        rid, cid, units = request
-        url = current_weather_url(base_url, cid, units or "metric", api_key)
+        rid, cid, units, place = request
         started = pd.Timestamp.now(tz="UTC")
+        if by_name and not place:
+            return rid, cid, started, None, 0, "no city name", None, 0
+        url = current_weather_url(base_url, cid, units or "metric", api_key, place)
         attempts = 0
         while True:
             attempts += 1
@@ -80,10 +87,13 @@ def fetch_payloads(
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(in_flight) as pool:
             for pdf in batches:
-                out = list(pool.map(one, zip(pdf["request_id"], pdf["city_id"], pdf["units"])))
+                out = list(pool.map(one, zip(pdf["request_id"], pdf["city_id"], pdf["units"], pdf["place"])))
                 yield pd.DataFrame(
                     out, columns=["request_id", "city_id", "requested_at", "status", "elapsed_ms", "error", "body", "attempts"]
                 ).astype({"status": "Int32", "elapsed_ms": "Int32", "attempts": "Int32"})
 
     spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
-    return spread.select("request_id", "city_id", F.col("units").cast("string")).mapInPandas(fetch, FETCH_SCHEMA)
+    name, country = F.trim("city_name"), F.nullif(F.trim("country"), F.lit(""))
+    place = F.when(name != "", F.concat_ws(",", name, country)) if by_name else F.lit(None)
+    asked = spread.select("request_id", "city_id", F.col("units").cast("string"), place.cast("string").alias("place"))
+    return asked.mapInPandas(fetch, FETCH_SCHEMA)

@@ -241,11 +241,16 @@ class SavedStep:
         listed = self.wh.spark.createDataFrame(self.partitions, "layer string, partition date")
         listed.coalesce(1).write.mode("overwrite").parquet(self.wh.path(f"{self.folder}/complete"))
 
-    def apply(self) -> None:
-        wh, partitions = self.wh, {}
-        for layer, partition in wh.spark.read.parquet(wh.path(f"{self.folder}/complete")).collect():
+    def saved_partitions(self) -> dict[str, list[date]]:
+        """The partitions that a complete step replaces, by layer."""
+        partitions = {}
+        for layer, partition in self.wh.spark.read.parquet(self.wh.path(f"{self.folder}/complete")).collect():
             partitions.setdefault(layer, []).append(partition)
-        for layer, own in partitions.items():
+        return partitions
+
+    def apply(self) -> None:
+        wh = self.wh
+        for layer, own in self.saved_partitions().items():
             rows = wh.spark.read.parquet(wh.path(f"{self.folder}/{layer}"))
             wh._replace(layer, rows)
             # A partition that has lost all its rows is overwritten with none.

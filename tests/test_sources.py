@@ -76,3 +76,20 @@ def test_fetch_retries_transport_errors_and_server_errors(spark):
     assert (got[2].status, got[2].attempts) == (503, 3)
     assert (got[3].status, got[3].attempts, got[3].error) == (404, 1, None)
     assert all("not-a-key" not in str(r) for r in got.values())
+
+
+def test_fetch_by_name_never_sends_an_id(spark):
+    from nimbus.sources.http import fetch_payloads
+
+    def transport(url, timeout):
+        # Made up for the test: answers with the query it was sent, the key aside.
+        from urllib.parse import parse_qs, urlparse
+
+        query = parse_qs(urlparse(url).query)
+        return 200, f"{query['q'][0]}|{'id' in query}", None
+
+    cities = [(1, 1, None, "São Luís", "BR"), (2, 2, "metric", "Lima, Norte", None), (3, 3, None, " ", "PE"), (4, 4, None, None, None)]
+    requests = spark.createDataFrame(cities, "request_id bigint, city_id bigint, units string, city_name string, country string")
+    got = {r.city_id: r for r in fetch_payloads(requests, "not-a-key", "http://weather.invalid", transport, by_name=True).collect()}
+    assert [got[i].body for i in (1, 2, 3, 4)] == ["São Luís,BR|False", "Lima, Norte|False", None, None]
+    assert got[3].error == got[4].error == "no city name" and got[3].attempts == 0
