@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 _TURNS = "array<struct<role:string,text:string>>"
-#: Where a known field stands in the schema that a record shows.
-_PATHS = {
-    "messages[].role": r"\bmessages: ARRAY<OBJECT<[^>]*\brole: ", "messages[].content": r"\bmessages: ARRAY<OBJECT<[^>]*\bcontent: ",
-    "conversations[].from": r"\bconversations: ARRAY<OBJECT<[^>]*\bfrom: ", "conversations[].value": r"\bconversations: ARRAY<OBJECT<[^>]*\bvalue: ",
-    **{name: rf"^OBJECT<(.*[>,] ?)?{name}: " for name in ("system", "prompt", "completion", "response", "instruction", "input", "output")},
-}
 
 
 def _listed(field: str, role: str, text: str):
@@ -51,17 +45,35 @@ LAYOUTS = {
 }
 
 
+#: The field paths that tell layouts apart.
+KNOWN_PATHS = sorted({path for paths in LAYOUTS for path in paths})
+
+
+def field_paths(record: Column) -> Column:
+    """The paths of a record's fields, and of the fields of objects that it lists: ``prompt``, ``messages``, ``messages[].role``."""
+    fields = lambda value: F.try_variant_get(value, "$", "map<string,variant>")
+
+    def below(field: Column) -> Column:
+        items = F.coalesce(F.try_variant_get(field["value"], "$", "array<variant>"), F.array().cast("array<variant>"))
+        names = F.flatten(F.transform(items, lambda item: F.coalesce(F.map_keys(fields(item)), F.array().cast("array<string>"))))
+        return F.concat(F.array(field["key"]), F.transform(names, lambda name: F.concat(field["key"], F.lit("[]."), name)))
+
+    return F.flatten(F.transform(F.map_entries(fields(record)), below))
+
+
 def fingerprint(record: Column) -> Column:
-    """The hash of a record's known field paths; other fields don't change it."""
-    shown = F.schema_of_variant(record)
-    return F.xxhash64(F.concat_ws("|", *[F.when(shown.rlike(pattern), path) for path, pattern in _PATHS.items()]))
+    """The hash of a record's known field paths; other fields, at any depth, don't change it."""
+    known = F.array(*[F.lit(path) for path in KNOWN_PATHS])
+    return F.xxhash64(F.array_join(F.array_intersect(known, field_paths(record)), "|"))
 
 
 def canonical_turns(record: Column) -> Column:
     """The turns of a record (a VARIANT) as an array of role and text; null where its layout is unknown."""
-    own = fingerprint(record)
-    cases = [F.when(own == F.xxhash64(F.lit("|".join(p for p in _PATHS if p in paths))), mapping(record)) for paths, mapping in LAYOUTS.items()]
-    return F.coalesce(*cases).cast(_TURNS)
+    def mapped(own: Column) -> Column:
+        return F.coalesce(*[F.when(own == F.xxhash64(F.lit("|".join(sorted(paths)))), turns(record)) for paths, turns in LAYOUTS.items()])
+
+    # As the variable of a function, the fingerprint is computed once for all layouts.
+    return F.get(F.transform(F.array(fingerprint(record)), mapped), F.lit(0)).cast(_TURNS)
 
 
 def escape(text: Column) -> Column:
