@@ -102,7 +102,7 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
     else:
         # The mark is read from the layer as stored, before its columns are synced.
         if mode == "observed":
-            mark, micros = mark_value(wh.read("intermediate"), "data_observacao", "timestamp_ntz")
+            mark, micros = mark_value(wh.newest("intermediate"), "data_observacao", "timestamp_ntz")
             raw = wh.read_since("raw", _day_of(micros - _DAY_MICROS))
             later = raw.filter(_raw_mark_bound(micros)).filter(local_wall_clock("datetime", zone) > mark)
         else:
@@ -117,7 +117,7 @@ def refresh_models(wh: Warehouse, zone: str = DEFAULT_ZONE, load_ts=None, mode:
     if not wh.exists("readings"):
         readings = wh.overwrite("readings", mart_readings(inter), cut_lineage=False)
     else:
-        mark, micros = mark_value(wh.read("readings"), "data_observacao", "timestamp_ntz")
+        mark, micros = mark_value(wh.newest("readings"), "data_observacao", "timestamp_ntz")
         sync_stored_layer(wh, "readings", READINGS_COLUMNS)
         later = wh.read_since("intermediate", _day_of(micros)).filter(F.col("data_observacao") > mark)
         built = mart_readings(later).checkpoint(eager=True)

@@ -139,6 +139,14 @@ class Warehouse:
         stored = self.read(layer, with_partition=True)
         return stored.where(F.col(part) >= F.lit(first_day)).drop(part)
 
+    def newest(self, layer: str) -> DataFrame:
+        """Stored rows of the last partition that holds one: enough for the layer's latest time.
+
+        Finding it asks for the partition column only, so no data column of the older rows is read.
+        """
+        last = self.read(layer, with_partition=True).agg(F.max(LAYER_PARTITIONING[layer][0])).first()[0]
+        return self.within(layer, [last] if last else [])
+
     def _with_partition(self, layer: str, df: DataFrame) -> tuple[DataFrame, str | None]:
         part, expr = LAYER_PARTITIONING.get(layer, (None, None))
         if part is None:
