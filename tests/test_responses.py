@@ -127,3 +127,14 @@ def test_text_in_a_number_field_is_null(spark):
     df = spark.createDataFrame([(1, '{"id":1,"main":{"temp":"NaN","humidity":50}}')], "response_id bigint, payload string")
     main = parse_payload_text(df).first()["main"]
     assert main["temp"] is None and main["humidity"] == 50
+
+
+def test_a_body_that_repeats_a_key_is_accepted(spark):
+    from nimbus.operators.responses import accept_responses, payload_objects
+
+    # Made-up bodies; the last two are broken.
+    bodies = ['{"id": 1, "id": 2}', '[{"a": 1, "a": {"b": 1, "b": 2}}]', '{"id": 1, "id": }', '{"id": 1} {"id": 2}']
+    rows = spark.createDataFrame([(i, 1, 1, 200, None, b) for i, b in enumerate(bodies)], "response_id bigint, batch_id bigint, city_id bigint, status int, error string, body string")
+    got = {r.response_id: r.reason for r in accept_responses(rows).collect()}
+    assert [got[i] for i in range(4)] == [None, None, "unparsable body", "unparsable body"]
+    assert payload_objects(rows.where("response_id = 0")).first().city_id == 2
