@@ -134,13 +134,28 @@ def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def seen_before(of: np.ndarray, document: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Flag each place of a chunk whose item also stands earlier in its own document, or in one with a smaller id.
+
+    of numbers the items at the places in order, document their documents, and ids are sorted. Rows that share an id don't
+    count as earlier than one another, wherever they are stored.
+    """
+    order = np.argsort(of, kind="stable")
+    item, row = of[order], document[order]
+    new = np.diff(item, prepend=-1) != 0
+    least = ids[row[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]]
+    out = np.zeros(len(of), bool)
+    out[order] = (ids[row] > least) | (~new & (np.diff(row, prepend=-1) == 0))
+    return out
+
+
 def _cut(window: int, n_bits: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for rows in batches for r in rows.to_pylist()):
             s = _Slice(row, window)
             s.find_windows(ex.told(row, "hits", ex.cuts(s.blocks, n_bits)))
             repeat = ex.told(row, "repeats", ex.cuts(s.windows, n_bits))[s.window_of]
-            repeat |= s.first[s.window_of] != np.arange(len(s.starts))
+            repeat |= seen_before(s.window_of, s.words.document()[s.starts], s.ids)
             yield _results(s.ids, s.joined, s.words, covered(len(s.words.hashes), s.starts[repeat], window), with_text)
     return run
 
@@ -164,9 +179,10 @@ def _results(ids: np.ndarray, joined: bytes, w: Words, gone: np.ndarray, with_te
 def remove_repeated_passages(docs: DataFrame, window: int = 20, with_text: bool = False) -> DataFrame:
     """Per document, what stays when every repeated word window is removed.
 
-    docs needs doc_id (unique) and text; other columns are ignored. Words are runs of characters other than ASCII
+    docs needs doc_id and text; other columns are ignored. Words are runs of characters other than ASCII
     white space, unchanged. A word goes if a window of the given length covers it whose word sequence also starts
-    earlier: in a smaller doc_id, or further up in the same document. Windows are judged on the input.
+    earlier: in a smaller doc_id, or further up in the same document. Windows are judged on the input. Rows that share a
+    doc_id are documents of their own, none earlier than the others, so a repeated row gives the same result each time.
 
     Returns doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by one space) and, on request,
     kept_text, the stretches that stay, one per line. A null or empty text has no words and the hash of the empty string; rows with a null doc_id

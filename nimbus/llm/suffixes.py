@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from nimbus.llm import exchange as ex
-from nimbus.llm.passages import WINDOWS_SENT, covered, later_windows, sent_windows
+from nimbus.llm.passages import WINDOWS_SENT, covered, later_windows, seen_before, sent_windows
 from nimbus.llm.words import BYTE_CODES, mix, powers_to
 
 _U = np.uint64
@@ -119,7 +119,7 @@ class _Suffixes:
     def judged(self, answer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of windows known to be repeats, and of those still to be compared."""
         repeat, partly = answer[::2][self.of], answer[1::2][self.of]
-        repeat = repeat | (self.whole[self.of] != np.arange(len(self.of)))
+        repeat = repeat | seen_before(self.of, self.document(self.first), self.ids)
         return self._starts(repeat), self._starts(partly & ~repeat)
 
     def _starts(self, chosen: np.ndarray) -> np.ndarray:
@@ -283,8 +283,8 @@ def _cut(limits: np.ndarray, n_bits: int, with_text: bool):
         for row in (r for rows in batches for r in rows.to_pylist()):
             s = _Suffixes(row)
             repeats, open_ = s.judged(ex.told(row, "merged", 2 * s.ranges(limits)))
-            hashes, first, of = np.unique(s.windows(open_), return_index=True, return_inverse=True)
-            again = ex.told(row, "windows", ex.cuts(hashes, n_bits))[of] | (first[of] != np.arange(len(of)))
+            hashes, of = np.unique(s.windows(open_), return_inverse=True)
+            again = ex.told(row, "windows", ex.cuts(hashes, n_bits))[of] | seen_before(of, s.document(open_), s.ids)
             gone = covered(len(s.joined), np.concatenate([repeats, open_[again]]), WINDOW)
             data, out = np.frombuffer(s.joined, np.uint8), []
             for a, b in zip(s.offsets[:-1], s.offsets[1:] - 1, strict=True):
@@ -300,9 +300,10 @@ def _cut(limits: np.ndarray, n_bits: int, with_text: bool):
 def remove_repeated_bytes(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """Per document, what stays when every string of 100 bytes that occurs earlier is removed.
 
-    docs needs doc_id (unique) and text; other columns are ignored. A text counts as its UTF-8 bytes. A byte goes if a 100-byte
+    docs needs doc_id and text; other columns are ignored. A text counts as its UTF-8 bytes. A byte goes if a 100-byte
     string covers it that also starts earlier: in a smaller doc_id, or further up in the same text; overlaps count. Strings are judged
-    on the input and never reach over the end of a text.
+    on the input and never reach over the end of a text. Rows that share a doc_id are documents of their own, none earlier than
+    the others, so a repeated row gives the same result each time.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed stretches), kept_sha256 (of the remaining bytes) and, on request, kept,
     those bytes. A null text is empty; rows with a null doc_id have no place in the order and are left out.

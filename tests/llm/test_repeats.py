@@ -48,6 +48,16 @@ def test_bytes_match_plain_search(spark):
         assert got[i].kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_rows_give_the_result_of_one(spark, remove, parts):
+    docs = documents(spark)
+    once = {r.doc_id: r for r in remove(docs).collect()}
+    twice = remove(docs.union(docs).repartition(parts)).collect()
+    assert len(twice) == 2 * len(once)
+    assert all(r == once[r.doc_id] for r in twice)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(documents(spark, {})).collect() == []
