@@ -36,7 +36,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: Decisions on parts of the web that hold whatever their hosts' reputation.
-URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block")]
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
