@@ -4,10 +4,24 @@ from pyspark.sql import functions as F
 
 from nimbus.operators.conform import conform_raw
 from nimbus.operators.normalize import normalize_observations
+from nimbus.schemas import RAW_COLUMNS
+from nimbus.sources.tables import Warehouse
 from tests.builders import observation, observations
 
 
+def made_up_raw(spark, n):
+    """n raw rows of one month, made up for the test."""
+    known = {"city_id": F.col("id") % 50, "datetime": F.timestamp_seconds(F.lit(1_551_400_000) + F.col("id") * 10), "weather_description": F.expr("concat(uuid(), uuid())")}
+    return spark.range(n).select([known.get(c, F.lit(None)).cast(t).alias(c) for c, t in RAW_COLUMNS])
+
+
 def test_the_rows_of_one_large_batch_stay_spread(spark):
     rows = observations(spark, [observation(i, 1, 1_700_000_000, i, "A", 1_700_000_000) for i in range(40)]).repartition(4)
     valid = conform_raw(normalize_observations(rows))
     assert valid.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_one_month_of_versions_is_written_by_several_tasks(spark):
+    rows = made_up_raw(spark, 100_000).selectExpr("*", "1L batch_id", "null::bigint replaced_by")
+    stored = Warehouse.create(spark, "one-month").overwrite("raw_versions", rows, cut_lineage=False)
+    assert stored.count() == 100_000 and len(stored.inputFiles()) > 1
