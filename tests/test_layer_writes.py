@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from nimbus.operators.conform import conform_raw
+from nimbus.operators.models import intermediate_observations
 from nimbus.operators.normalize import normalize_observations
 from nimbus.schemas import RAW_COLUMNS
 from nimbus.sources.tables import Warehouse
@@ -25,3 +26,12 @@ def test_one_month_of_versions_is_written_by_several_tasks(spark):
     rows = made_up_raw(spark, 100_000).selectExpr("*", "1L batch_id", "null::bigint replaced_by")
     stored = Warehouse.create(spark, "one-month").overwrite("raw_versions", rows, cut_lineage=False)
     assert stored.count() == 100_000 and len(stored.inputFiles()) > 1
+
+
+def test_a_layer_derived_from_a_stored_one_needs_no_shuffle(spark):
+    wh = Warehouse.create(spark, "derived")
+    built = intermediate_observations(wh.overwrite("raw", made_up_raw(spark, 2_000), cut_lineage=False))
+    out, _ = wh._with_partition("intermediate", built, arranged=True)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    stored = wh.overwrite("intermediate", built, cut_lineage=False, arranged=True)
+    assert stored.drop("data_carga_dw").exceptAll(built.drop("data_carga_dw")).isEmpty() and stored.count() == 2_000
