@@ -26,6 +26,8 @@ from nimbus.session import checkpoint_root
 CHUNK_BYTES = 2 << 20
 #: Text whose hashes one bucket gathers; raise it on executors with more memory to have fewer, larger buckets.
 BUCKET_BYTES = 16 << 20
+#: Hashes that a bucket compares at a time.
+STRETCH = 1 << 18
 _U = np.uint64
 
 
@@ -83,6 +85,13 @@ def chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", note: Calla
     return saved(known.mapInArrow(cut, "chunk long, ids binary, sizes binary, texts binary, n_bytes long" + ", note binary" * bool(note)))
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows that hold whole chunks; a batch may have all chunks of a task, but only one is copied at a time."""
+    for rows in batches:
+        for i in range(rows.num_rows):
+            yield rows.slice(i, 1).to_pylist()[0]
+
+
 def opened(row: dict) -> tuple[np.ndarray, list[bytes]]:
     """The ids and texts of one chunk."""
     whole = zstandard.ZstdDecompressor().decompress(row["texts"])
@@ -108,6 +117,26 @@ def reply(rows: list[dict], sizes: list[int], flag: np.ndarray) -> pa.Table:
     return pa.Table.from_batches([batch({"bucket": ([r["bucket"] for r, _ in parts], pa.int32()), "chunk": ([r["chunk"] for r, _ in parts], pa.int64()), "found": ([bits(x) for _, x in parts], pa.binary())})])
 
 
+def judged(judge: Callable[..., np.ndarray], keys: list[np.ndarray], *notes: list[np.ndarray]) -> np.ndarray:
+    """One flag for each key that a bucket was sent, by judge(keys, *notes).
+
+    Each chunk's keys are sorted. They are judged a stretch at a time, all equal keys in the same one, so that what judge makes
+    follows the stretch and not the bucket.
+    """
+    longest = max(keys, key=len)
+    n = 1 + sum(map(len, keys)) // STRETCH
+    borders = longest[np.arange(1, n) * len(longest) // n]
+    edges = [np.concatenate([[0], np.searchsorted(k, borders), [len(k)]]) for k in keys]
+    out = [np.zeros(len(k), bool) for k in keys]
+    for i in range(n):
+        parts = [slice(e[i], e[i + 1]) for e in edges]
+        if any(x.stop > x.start for x in parts):
+            flag = judge(*(np.concatenate([values[x] for values, x in zip(column, parts, strict=True)]) for column in (keys, *notes)))
+            for own, x, found in zip(out, parts, np.split(flag, np.cumsum([x.stop - x.start for x in parts])[:-1]), strict=True):
+                own[x] = found
+    return np.concatenate(out)
+
+
 def answered(asked: DataFrame, name: str) -> DataFrame:
     """One row per chunk with what all buckets said; a chunk has few buckets' worth of hashes, so this is small."""
     return saved(asked.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "found")).alias(name)))

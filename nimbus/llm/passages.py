@@ -54,7 +54,7 @@ class _Slice:
 
 def _probe(window: int, n_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             s = _Slice(row, window)
             edges, aligned = ex.cuts(s.blocks, n_bits), s.aligned()
             again = np.bincount(s.block_of, minlength=len(s.blocks)) > 1
@@ -73,21 +73,24 @@ def _hit_blocks(group: pa.Table) -> pa.Table:
     """Blocks that occur at least twice, once of them as a reference block."""
     rows = group.to_pylist()
     sizes = [r["n"] for r in rows]
-    keys = np.concatenate([ex.spread_out(r["keys"], np.uint32) for r in rows])
     marks = [ex.flags(r["marks"], 2 * r["n"]) for r in rows]
-    aligned, again = (np.concatenate([m[k * n : (k + 1) * n] for m, n in zip(marks, sizes, strict=True)]) for k in (0, 1))
+    aligned, again = ([m[k * n : (k + 1) * n] for m, n in zip(marks, sizes, strict=True)] for k in (0, 1))
+    return ex.reply(rows, sizes, ex.judged(_hit, [ex.spread_out(r["keys"], np.uint32) for r in rows], aligned, again))
+
+
+def _hit(keys: np.ndarray, aligned: np.ndarray, again: np.ndarray) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     start = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint32(1)))
     found = np.logical_or.reduceat(aligned[order], start)
     found &= (np.diff(np.append(start, len(keys))) > 1) | np.logical_or.reduceat(again[order], start)
     hit = np.zeros(len(keys), bool)
     hit[order] = np.repeat(found, np.diff(np.append(start, len(keys))))
-    return ex.reply(rows, sizes, hit)
+    return hit
 
 
 def _extend(window: int, n_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             s = _Slice(row, window)
             s.find_windows(ex.told(row, "hits", ex.cuts(s.blocks, n_bits)))
             yield sent_windows(row["chunk"], s.windows, s.ids[s.words.document()[s.starts[s.first]]], n_bits)
@@ -116,14 +119,17 @@ def later_windows(group: pa.Table) -> pa.Table:
     """Flag each hash that a smaller document id holds too."""
     rows = group.to_pylist()
     keys = [ex.spread_out(r["keys"], np.uint64) for r in rows]
-    ids = np.concatenate([ex.spread_out(r["ids"], np.int64)[ex.spread_out(r["ranks"], np.uint32)] for r in rows])
-    sizes, keys = [len(k) for k in keys], np.concatenate(keys)
+    ids = [ex.spread_out(r["ids"], np.int64)[ex.spread_out(r["ranks"], np.uint32)] for r in rows]
+    return ex.reply(rows, [len(k) for k in keys], ex.judged(_later, keys, ids))
+
+
+def _later(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     least = np.minimum.reduceat(ids[order], start)
     later = np.zeros(len(keys), bool)
     later[order] = ids[order] > np.repeat(least, np.diff(np.append(start, len(keys))))
-    return ex.reply(rows, sizes, later)
+    return later
 
 
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
@@ -151,7 +157,7 @@ def seen_before(of: np.ndarray, document: np.ndarray, ids: np.ndarray) -> np.nda
 
 def _cut(window: int, n_bits: int, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             s = _Slice(row, window)
             s.find_windows(ex.told(row, "hits", ex.cuts(s.blocks, n_bits)))
             repeat = ex.told(row, "repeats", ex.cuts(s.windows, n_bits))[s.window_of]

@@ -112,7 +112,7 @@ def _describe(n: int):
     """Each text's set in short: its size and two sums that equal sets share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             ids, texts = ex.opened(row)
             sets, bounds = shingle_sets(texts, n)
             own = [sets[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -154,7 +154,7 @@ def _ask(n: int, similarity: float, n_bits: int):
     """Each chunk's distinct keys, with whether several of its documents have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             keys, times = np.unique(_sketched(row, n, similarity)[1], return_counts=True)
             edges = ex.cuts(keys, n_bits)
             spans = [(b, slice(edges[b], edges[b + 1])) for b in range(1 << n_bits) if edges[b + 1] > edges[b]]
@@ -169,21 +169,24 @@ def _shared(group: pa.Table) -> pa.Table:
     """Flag the keys that several documents have."""
     rows = group.to_pylist()
     keys = [ex.spread_out(r["keys"], np.uint64) for r in rows]
-    again = np.concatenate([ex.flags(r["again"], len(k)) for r, k in zip(rows, keys, strict=True)])
-    sizes, keys = [len(k) for k in keys], np.concatenate(keys)
+    again = [ex.flags(r["again"], len(k)) for r, k in zip(rows, keys, strict=True)]
+    return ex.reply(rows, [len(k) for k in keys], ex.judged(_several, keys, again))
+
+
+def _several(keys: np.ndarray, again: np.ndarray) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     start = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     times = np.diff(np.append(start, len(keys)))
     several = np.zeros(len(keys), bool)
     several[order] = np.repeat((times > 1) | np.logical_or.reduceat(again[order], start), times)
-    return ex.reply(rows, sizes, several)
+    return several
 
 
 def _members(n: int, similarity: float, n_bits: int):
     """The shared keys of each document that has enough of them for a partner, and in a row without key its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             found, keys = _sketched(row, n, similarity)
             distinct, of = np.unique(keys, return_inverse=True)
             met = ex.told(row, "shared", ex.cuts(distinct, n_bits))[of]
@@ -208,7 +211,7 @@ def _count(n: int, n_bits: int):
     """Each chunk's distinct shingles, with the number of its documents that have one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             keys, times = np.unique(np.concatenate([own for *_, own in _firsts(row, n)]), return_counts=True)
             edges = ex.cuts(keys, n_bits)
             spans = [(b, slice(edges[b], edges[b + 1])) for b in range(1 << n_bits) if edges[b + 1] > edges[b]]
@@ -238,7 +241,7 @@ def _rarest(n: int, percent: int, n_bits: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for rows in batches for r in rows.to_pylist()):
+        for row in ex.one_by_one(batches):
             found = _firsts(row, n)
             distinct, of = np.unique(np.concatenate([own for *_, own in found]), return_inverse=True)
             several, many = ex.told(row, "spread", 2 * ex.cuts(distinct, n_bits)).reshape(-1, 2)[of].T

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: Bytes of text that are hashed at a time.
+BLOCK = 1 << 15
 #: ASCII white space: space and the control characters from tab to carriage return.
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -90,14 +92,21 @@ class Words:
 def split_words(texts: list[bytes], codes: np.ndarray = BYTE_CODES, gaps: np.ndarray = SPACE) -> tuple[bytes, Words]:
     """The texts joined by newlines, and their words: runs of bytes other than gaps (ASCII white space)."""
     joined = b"\n".join(texts)
-    data = np.frombuffer(joined, np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], gaps[data], [True]])))
+    data, gap = np.frombuffer(joined, np.uint8), np.frombuffer(joined.translate(gaps.tobytes()), bool)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]])))
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([0] + [len(t) + 1 for t in texts])
-    up, down = powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    # Sums are made a block at a time: of all that has eight bytes for each byte of text, only they are held whole.
+    up, down = powers_to(BLOCK)
+    sums, far = np.zeros(len(data) + 1, np.uint64), np.ones(len(data) // BLOCK + 1, np.uint64)
+    for k, at in enumerate(range(0, len(data), BLOCK)):
+        part = codes[data[at : at + BLOCK]]
+        part *= up[: len(part)] * _U(pow(int(_STEP), at, 1 << 64))
+        own = sums[at + 1 : at + 1 + len(part)]
+        np.cumsum(part, out=own)
+        own += sums[at]
+        far[k] = pow(int(_STEP), -at, 1 << 64)
+    hashes = mix((sums[ends] - sums[starts]) * down[starts % BLOCK] * far[starts // BLOCK])
     return joined, Words(starts, ends, np.searchsorted(starts, offsets), hashes)
 
 

@@ -2,12 +2,15 @@
 
 import hashlib
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
-from nimbus.llm import suffixes
+from nimbus.llm import exchange, suffixes
 from nimbus.llm.passages import remove_repeated_passages
 from nimbus.llm.suffixes import decoded, front_coded, merged, remove_repeated_bytes
+from nimbus.llm.words import split_words
 from tests.llm.texts import documents, texts
 
 
@@ -66,8 +69,6 @@ def test_empty_table(spark, remove):
 def test_merge_of_front_coded_runs():
     import random
 
-    import numpy as np
-
     rng = random.Random(5)
     runs = [sorted({bytes(rng.choice(b"ab") for _ in range(6)).ljust(suffixes.HEAD, b"z") for _ in range(rng.randint(0, 30))}) for _ in range(7)]
     sent, texts_ = [], []
@@ -80,3 +81,29 @@ def test_merge_of_front_coded_runs():
     out = [(next(texts_[run]), again) for run, again in merged(sent)]
     assert [t for t, _ in out] == sorted(t for run in runs for t in run)
     assert [a for _, a in out] == [k > 0 and out[k - 1][0] == t for k, (t, _) in enumerate(out)]
+
+
+def test_hashing_needs_little_more_than_its_sums():
+    text = [b"some words of a long text " * 40_000] * 4
+    tracemalloc.start()
+    split_words(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * sum(map(len, text))
+
+
+def test_bucket_is_judged_in_stretches(monkeypatch):
+    rng = np.random.default_rng(4)
+    keys = [np.unique(rng.integers(0, 900, n).astype(np.uint64)) for n in (400, 0, 30, 700)]
+    notes = [k % np.uint64(7) for k in keys]
+    sizes = []
+
+    def judge(keys, notes):
+        sizes.append(len(keys))
+        values, of, times = np.unique(keys, return_inverse=True, return_counts=True)
+        return (times[of] > 1) & (notes == values[of] % np.uint64(7))
+
+    whole = exchange.judged(judge, keys, notes)
+    monkeypatch.setattr(exchange, "STRETCH", 100)
+    assert (exchange.judged(judge, keys, notes) == whole).all() and whole.any()
+    assert sizes[0] == sum(sizes[1:]) and max(sizes[1:]) < 200
