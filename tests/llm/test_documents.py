@@ -18,7 +18,7 @@ from nimbus.llm.quality import compression_verdict, good_documents, judge_qualit
 from nimbus.llm.queries import url_verdicts
 from nimbus.llm.reputation import filter_urls
 from nimbus.llm.similar import similar_components
-from nimbus.llm.toxicity import score_toxicity
+from nimbus.llm.toxicity import labelled_texts, score_toxicity
 from tests.llm.texts import PROSE, documents, prose, texts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -229,3 +229,10 @@ def test_toxicity_on_texts_never_seen(spark):
     held = [i for i in range(2, 1200) if i % 3 == 1]
     assert np.mean([got[i].predicted == (i % 4 == 0) for i in held]) > 0.95
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got.values()) and got[0].score == got[1].score
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "concat('word', id) as text", "'en' as lang")
+    labels = spark.range(9000).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    learnt = labelled_texts(docs, labels, F.col("doc_id") % 10 != 1)
+    assert learnt.selectExpr("sum(size(sizes))", "sum(aggregate(toxic, 0, (a, x) -> a + x))").first()[:] == (8100, 3600)
