@@ -25,10 +25,12 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbus.llm.exchange import batch, saved, spread_out, squeeze
+from nimbus.llm.exchange import batch, one_by_one, saved, spread_out, squeeze
 from nimbus.llm.words import FOLDED_CODES, Words, mix, slices, split_words
 
 _U = np.uint64
+#: Distinct suffixes as columns, how often each occurs, and the upper half of the hash of its leading two words, ascending.
+Part = tuple[np.ndarray, np.ndarray, np.ndarray]
 #: A piece of text ends at one of these; words end there and at spaces and tabs.
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = True
@@ -38,6 +40,8 @@ GAPS[[0x20, 0x09]] = True
 DEPTH = 3
 #: Suffixes that a task gathers before it sends them, and about as many for one task to sort.
 SUFFIXES = 1 << 21
+#: Suffixes that are sorted at a time.
+STRETCH = 1 << 18
 #: Bits by which one exchange splits its suffixes.
 FAN_BITS = 8
 #: Tasks that share the phrases of one word when its count is looked up.
@@ -82,30 +86,45 @@ def suffixes(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
     return out[:, out[1] != 0]
 
 
-def _merged(found: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Equal suffixes added up, in the order of the hash of their leading two words, which comes third."""
+def _merged(found: np.ndarray, times: np.ndarray) -> Part:
+    """Equal suffixes added up, in the order of the hash of their leading two words, whose upper half comes third."""
     lead = mix(found[0] + mix(found[1]))
     order = np.argsort((lead & ~_U(0xFFFFFFFF)) | (mix(found[2] + lead) >> _U(32)), kind="stable")
-    found, lead = found[:, order], lead[order]
+    found, lead = found[:, order], (lead >> _U(32)).astype(np.uint32)[order]
     new = np.ones(found.shape[1], bool)
     new[1:] = (found[:, 1:] != found[:, :-1]).any(axis=0)
     at = np.flatnonzero(new)
     return found[:, at], np.add.reduceat(times[order], at) if len(at) else times, lead[at]
 
 
-def _packed(found: np.ndarray, times: np.ndarray, n_bits: int) -> pa.RecordBatch:
-    """One row for each bucket: its distinct words, and the suffixes as positions among them."""
-    found, times, lead = _merged(found, times)
-    bucket = (lead >> _U(64 - n_bits)).astype(np.int64) if n_bits else np.zeros(len(lead), np.int64)
-    at = np.flatnonzero(np.diff(bucket, prepend=-1))
-    rows = []
-    for a, b in itertools.pairwise([*at.tolist(), len(bucket)]):
-        words, of = np.unique(found[:, a:b], return_inverse=True)
-        kind = np.uint16 if len(words) <= 1 << 16 else np.uint32
-        planes = of.astype(kind).view(np.uint8).reshape(-1, kind().itemsize).T
-        rows.append((int(bucket[a]), squeeze(words), zstandard.ZstdCompressor(1).compress(planes.tobytes()), squeeze(times[a:b])))
+def stretches(parts: list[Part]) -> Iterator[Part]:
+    """Merged parts put together, a stretch of leading words at a time, so that only the parts themselves are held whole.
+
+    All suffixes that start with the same two words are in one stretch.
+    """
+    longest = max((lead for *_, lead in parts), key=len)
+    n = 1 + sum(len(lead) for *_, lead in parts) // STRETCH
+    borders = longest[np.arange(1, n) * len(longest) // n]
+    edges = [[0, *np.searchsorted(lead, borders).tolist(), len(lead)] for *_, lead in parts]
+    for i in range(n):
+        own = [(found[:, e[i] : e[i + 1]], times[e[i] : e[i + 1]]) for (found, times, _), e in zip(parts, edges, strict=True) if e[i] < e[i + 1]]
+        if own:
+            yield _merged(*(np.concatenate(x, axis=-1) for x in zip(*own, strict=True)))
+
+
+def _packed(parts: list[Part], n_bits: int) -> Iterator[pa.RecordBatch]:
+    """Rows with a bucket, its distinct words, and its suffixes as positions among them; a large bucket takes several."""
     kinds = {"bucket": pa.int64(), "words": pa.binary(), "places": pa.binary(), "times": pa.binary()}
-    return batch({name: ([r[k] for r in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
+    for found, times, lead in stretches(parts):
+        bucket = lead.astype(np.int64) >> (32 - n_bits)
+        at = np.flatnonzero(np.diff(bucket, prepend=-1))
+        rows = []
+        for a, b in itertools.pairwise([*at.tolist(), len(bucket)]):
+            words, of = np.unique(found[:, a:b], return_inverse=True)
+            kind = np.uint16 if len(words) <= 1 << 16 else np.uint32
+            planes = of.astype(kind).view(np.uint8).reshape(-1, kind().itemsize).T
+            rows.append((int(bucket[a]), squeeze(words), zstandard.ZstdCompressor(1).compress(planes.tobytes()), squeeze(times[a:b])))
+        yield batch({name: ([r[k] for r in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +137,14 @@ def _opened(row: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], n_bits: int) -> Iterator[pa.RecordBatch]:
     """Pack suffixes, as many at a time as memory is meant for."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[Part] = []
     for found, times in parts:
-        held.append((found, times))
-        if sum(len(t) for _, t in held) >= SUFFIXES:
-            yield _packed(np.concatenate([f for f, _ in held], axis=1), np.concatenate([t for _, t in held]), n_bits)
+        held.append(_merged(found, times))
+        if sum(len(t) for _, t, _ in held) >= SUFFIXES:
+            yield from _packed(held, n_bits)
             held = []
     if held:
-        yield _packed(np.concatenate([f for f, _ in held], axis=1), np.concatenate([t for _, t in held]), n_bits)
+        yield from _packed(held, n_bits)
 
 
 def _send(n_bits: int):
@@ -142,7 +161,7 @@ def _send(n_bits: int):
 
 
 def _resend(n_bits: int):
-    return lambda batches: _gathered((_opened(row) for rows in batches for row in rows.to_pylist()), n_bits)
+    return lambda batches: _gathered((_opened(row) for row in one_by_one(batches)), n_bits)
 
 
 def frequent(found: np.ndarray, times: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -185,9 +204,7 @@ def frequent(found: np.ndarray, times: np.ndarray, least: int) -> tuple[np.ndarr
 def _sort(least: int):
     """The frequent phrases of a bucket, with the counts that its other phrases give them."""
 
-    def run(group: pa.Table) -> pa.Table:
-        found, times = (np.concatenate(x, axis=-1) for x in zip(*map(_opened, group.to_pylist()), strict=True))
-        found, times, _ = _merged(found, times)
+    def phrases(found: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
         first, size, count, above = frequent(found, times, least)
         inside = np.zeros(len(count), np.int64)
         longest = size == DEPTH
@@ -196,7 +213,12 @@ def _sort(least: int):
         words = np.where(np.arange(DEPTH)[:, None] < size, found[:, first], _U(0))[:, phrase].view(np.int64)
         start = np.where(longest, count[above], 0)[phrase]
         columns = {f"w{k + 1}": (words[k], pa.int64()) for k in range(DEPTH)}
-        return pa.Table.from_batches([batch({**columns, "a": (count[phrase], pa.int64()), "start": (start, pa.int64()), "inside": (inside[phrase], pa.int64())})])
+        return batch({**columns, "a": (count[phrase], pa.int64()), "start": (start, pa.int64()), "inside": (inside[phrase], pa.int64())})
+
+    def run(group: pa.Table) -> pa.Table:
+        parts = [_merged(*_opened(row)) for row in one_by_one(group.to_batches())]
+        return pa.Table.from_batches([phrases(found, times) for found, times, _ in stretches(parts)])
+
     return run
 
 

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from nimbus.llm import phrases
@@ -60,3 +62,21 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, fan, held, top):
 def test_nothing_to_mine(spark):
     assert mine_phrases(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mine_phrases(spark.createDataFrame([(1, None, None, "", 1, "", 1), (2, ". one", "en", "", 1, "", 1)], SCHEMA)).count() == 0
+
+
+def test_packing_holds_little_beside_the_suffixes(monkeypatch):
+    """Suffixes are merged, sorted and packed a stretch at a time; none is lost, and memory stays near that of the suffixes."""
+    monkeypatch.setattr(phrases, "STRETCH", 1 << 14)
+    rng = np.random.default_rng(3)
+    parts = [(rng.integers(1, 300, (phrases.DEPTH, 40_000)).astype(np.uint64), np.ones(40_000, np.int64)) for _ in range(16)]
+    expected = Counter(map(tuple, np.concatenate([found for found, _ in parts], axis=1).T.tolist()))
+    got = Counter()
+    tracemalloc.start()
+    packed = list(phrases._gathered(iter(parts), 3))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for row in (row for rows in packed for row in rows.to_pylist()):
+        found, times = phrases._opened(row)
+        got.update(dict(zip(map(tuple, found.T.tolist()), times.tolist(), strict=True)))
+    assert got == expected
+    assert peak < 3 * sum(found.nbytes + times.nbytes for found, times in parts)
