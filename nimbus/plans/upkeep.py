@@ -82,10 +82,12 @@ def recover_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = rows.withColumn("lacking", lacking)
     wh.overwrite("quarantine", marked.where("lacking <> ''").select("landing_id", "batch_id", "lacking"), cut_lineage=False)
     failed = required_value_violations(rows).select("batch_id", F.col("batch_id").alias("recovered_from"))
-    complete = conform_types(marked.where("lacking = ''")).join(failed, "batch_id", "left")
-    # Only keys of failed batches can change: their latest arrival decides, whichever batch it came in.
-    keys = complete.where("recovered_from is not null").select(*RAW_KEY).distinct()
-    winners = latest_per_key(complete.join(keys, RAW_KEY, "left_semi"), RAW_KEY, ["landed_at", "landing_id"]).where("recovered_from is not null")
+    complete = conform_types(marked.where("lacking = ''"))
+    # Only rows of failed batches are sent whole; of all others, the time of each key's latest arrival is enough.
+    arrival = F.struct("landed_at", "landing_id")
+    latest = complete.groupBy(*RAW_KEY).agg(F.max(arrival).alias("latest"))
+    late = latest_per_key(complete.join(F.broadcast(failed), "batch_id"), RAW_KEY, ["landed_at", "landing_id"])
+    winners = late.join(latest, RAW_KEY).where(arrival.eqNullSafe(F.col("latest")))
     stamped = winners.withColumns({"ingested_at": F.current_timestamp(), "source_name": F.lit(SOURCE_NAME)}).select(*RAW_NAMES, "recovered_from")
     recovered = wh.overwrite("recovered", stamped, cut_lineage=False)
     log.info("recovered rows per batch: %s", recovered.groupBy("recovered_from").count().orderBy("recovered_from").take(20))
