@@ -10,13 +10,20 @@ literal batch-by-batch schedule and gives the same layers.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbus.operators.conform import rejected_batches
-from nimbus.operators.incremental import apply_batches
+from nimbus.operators.incremental import (
+    apply_batches,
+    first_build_and_added,
+    keep_last_batch,
+    stored_and_arrived,
+    upsert_side_by_side,
+)
 from nimbus.operators.models import intermediate_observations
 from nimbus.operators.upsert import replace_by_key, upsert
 from nimbus.plans import inputs
@@ -71,14 +78,17 @@ def replay_batches(
     if warehouse is not None:
         warehouse.overwrite("quarantine", held, cut_lineage=False)
 
-    if batches_per_step is None:
-        # One step: compute the final layers as one plan and write each layer once.
+    if batches_per_step is None and warehouse is None:
         res = apply_batches(raw, stamped, inter, None, mode, zone)
         raw, inter = res.raw, res.intermediate
-        if warehouse is not None:
-            raw = warehouse.overwrite("raw", raw, cut_lineage=False)
-            if inter is not None:
-                inter = warehouse.overwrite("intermediate", inter, cut_lineage=False)
+    elif batches_per_step is None:
+        # Each layer is written once: its stored rows and all arrivals are shuffled once, as the layer is stored, and merged there.
+        def write(layer: str, rows: DataFrame, merge: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+            return warehouse.overwrite(layer, merge(warehouse.arrange(layer, rows), warehouse.place_columns(layer, rows)), cut_lineage=False)
+
+        start, raw = raw, write("raw", stored_and_arrived(raw, stamped), upsert_side_by_side)
+        if models:
+            inter = write("intermediate", first_build_and_added(start, stamped, mode, zone, load_ts), keep_last_batch)
     else:
         if warehouse is not None:
             raw = warehouse.overwrite("raw", raw)

@@ -1,13 +1,16 @@
 """How layers and batch checks spread their work over tasks."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from nimbus.operators.conform import conform_raw
 from nimbus.operators.models import intermediate_observations
 from nimbus.operators.normalize import normalize_observations
+from nimbus.plans.history import replay_batches
 from nimbus.schemas import RAW_COLUMNS
 from nimbus.sources.tables import Warehouse
-from tests.builders import observation, observations
+from tests.builders import observation, observations, runs
 
 
 def made_up_raw(spark, n):
@@ -35,3 +38,30 @@ def test_a_layer_derived_from_a_stored_one_needs_no_shuffle(spark):
     assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
     stored = wh.overwrite("intermediate", built, cut_lineage=False, arranged=True)
     assert stored.drop("data_carga_dw").exceptAll(built.drop("data_carga_dw")).isEmpty() and stored.count() == 2_000
+
+
+class PlannedWrites(Warehouse):
+    """Keeps the number of times that each write shuffles whole rows."""
+
+    def _with_partition(self, layer, df, *more):
+        out = super()._with_partition(layer, df, *more)
+        plan = out[0]._jdf.queryExecution().executedPlan().toString()
+        self.__dict__.setdefault("shuffles", {})[layer] = len(re.findall(r"Exchange (?:hash|range)partitioning\((?!batch_id)", plan))
+        return out
+
+
+def test_a_replay_shuffles_the_rows_of_each_layer_once(spark):
+    wh = PlannedWrites.create(spark, "one-shuffle")
+    # Made up for the test: stored rows that come twice or lack a time, some of them corrected by later batches.
+    stored = made_up_raw(spark, 200).withColumn("datetime", F.when(F.col("city_id") > 2, F.col("datetime")))
+    rows = [observation(i, i % 4, 1_700_000_000 + i, i % 50, "A", 1_551_400_000 + 10 * (i % 90), temp=float(i)) for i in range(300)]
+    tables = {"stored": stored.union(stored), "seen": observations(spark, rows), "runs": runs(spark, range(4))}
+    for name, df in tables.items():
+        df.write.parquet(wh.path(name))
+    args = [spark, *[spark.read.parquet(wh.path(n)) for n in ("seen", "runs", "stored")]]
+    for mode in ("observed", "ingested"):
+        got, want = replay_batches(*args, models=True, mode=mode, warehouse=wh), replay_batches(*args, models=True, mode=mode)
+        assert (wh.shuffles["raw"], wh.shuffles["intermediate"]) == (1, 1)
+        for a, b in ((got.raw, want.raw), (got.intermediate, want.intermediate)):
+            a, b = (df.drop("data_carga_dw", "weather_description", "descricao_clima") for df in (a, b))
+            assert a.count() == b.count() and a.exceptAll(b).isEmpty()
