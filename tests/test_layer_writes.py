@@ -5,9 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from nimbus.operators.conform import conform_raw
-from nimbus.operators.models import intermediate_observations
+from nimbus.operators.models import intermediate_observations, mart_readings
 from nimbus.operators.normalize import normalize_observations
 from nimbus.plans.history import replay_batches
+from nimbus.plans.recovery import rebuild_stale_days
 from nimbus.schemas import RAW_COLUMNS
 from nimbus.sources.tables import Warehouse
 from tests.builders import observation, observations, runs
@@ -65,3 +66,13 @@ def test_a_replay_shuffles_the_rows_of_each_layer_once(spark):
         for a, b in ((got.raw, want.raw), (got.intermediate, want.intermediate)):
             a, b = (df.drop("data_carga_dw", "weather_description", "descricao_clima") for df in (a, b))
             assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def test_rebuilding_stale_days_shuffles_no_rows(spark):
+    wh = PlannedWrites.create(spark, "stale-shuffles")
+    built = intermediate_observations(wh.overwrite("raw", made_up_raw(spark, 20_000), cut_lineage=False))
+    wh.overwrite("intermediate", built.where("id_cidade > 0"), cut_lineage=False)
+    wh.overwrite("readings", mart_readings(wh.read("intermediate")), cut_lineage=False)
+    assert len(rebuild_stale_days(wh)) > 1
+    assert (wh.shuffles["intermediate"], wh.shuffles["readings"]) == (0, 0)
+    assert wh.read("readings").count() == 20_000
