@@ -76,3 +76,24 @@ def test_rebuilding_stale_days_shuffles_no_rows(spark):
     assert len(rebuild_stale_days(wh)) > 1
     assert (wh.shuffles["intermediate"], wh.shuffles["readings"]) == (0, 0)
     assert wh.read("readings").count() == 20_000
+
+
+class OpenFiles(Warehouse):
+    """Keeps the largest number of files that a task could hold open."""
+
+    most = 0
+
+    def path(self, layer):
+        self.most = max(self.most, int(self.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return super().path(layer)
+
+
+def test_a_derived_layer_is_written_without_sorting_its_days(spark):
+    wh = OpenFiles.create(spark, "open-files")
+    # One task meets more days than it may hold open: the others are written too.
+    rows = made_up_raw(spark, 2_400).withColumn("datetime", F.expr("datetime + (unix_seconds(datetime) - 1551400000) / 10 * interval 1 hour"))
+    built = intermediate_observations(wh.overwrite("raw", rows.coalesce(1), cut_lineage=False)).coalesce(1)
+    assert wh.most == 0
+    stored = wh.overwrite("intermediate", built, cut_lineage=False, arranged=True)
+    assert wh.most > 0 and int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == 0
+    assert stored.count() == 2_400 and stored.select("data_referencia").distinct().count() > 64
